@@ -47,3 +47,36 @@ def series_payload(spark: SparkSession, tables_dir: str, key: str = DEFAULT_RANG
 
 def data_gap_report(spark: SparkSession, tables_dir: str, threshold_hours: float = 2.0) -> DataFrame:
     return series.data_gap_report(_clean(spark, tables_dir, ["meter_id", "ts"]), threshold_hours)
+
+
+# Reference SQL (DuckDB dialect) for the default '24h' range (24 h span, no cap, 2 h gaps).
+
+RANGE_SLICE_SQL = """
+WITH l AS (SELECT meter_id, max(ts) AS last FROM clean_readings GROUP BY 1)
+SELECT c.meter_id, c.ts, c.flow_ls_raw,
+       CASE WHEN isnan(c.flow_ls_smoothed) THEN NULL ELSE c.flow_ls_smoothed END AS flow_ls_smoothed,
+       c.is_outlier
+FROM clean_readings c JOIN l USING (meter_id)
+WHERE epoch_us(c.ts) >= epoch_us(l.last) - 86400000000"""
+
+STRIDE_SAMPLE_SQL = RANGE_SLICE_SQL
+
+GAP_RANGES_SQL = f"""
+WITH p AS ({RANGE_SLICE_SQL}),
+n AS (SELECT meter_id, ts, lead(ts) OVER (PARTITION BY meter_id ORDER BY ts) AS nxt FROM p)
+SELECT meter_id, ts AS gap_start, nxt AS gap_end, (epoch_us(nxt) - epoch_us(ts)) / 3600000000.0 AS gap_hours
+FROM n WHERE epoch_us(nxt) - epoch_us(ts) > 7200000000"""
+
+DATA_GAP_REPORT_SQL = """
+WITH n AS (SELECT meter_id, ts, lead(ts) OVER (PARTITION BY meter_id ORDER BY ts) AS nxt FROM clean_readings)
+SELECT meter_id, ts AS gap_start, nxt AS gap_end, (epoch_us(nxt) - epoch_us(ts)) / 3600000000.0 AS gap_hours
+FROM n WHERE epoch_us(nxt) - epoch_us(ts) > 7200000000"""
+
+RANGE_AVERAGE_SQL = f"""
+WITH p AS ({RANGE_SLICE_SQL}),
+v AS (SELECT meter_id, ts, flow_ls_smoothed AS f FROM clean_readings
+      WHERE isfinite(flow_ls_smoothed) AND NOT coalesce(is_outlier, false)),
+l AS (SELECT meter_id, max(ts) AS last FROM v GROUP BY 1),
+s AS (SELECT meter_id, avg(f) FILTER (WHERE epoch_us(last) - epoch_us(ts) <= 86400000000) AS average
+      FROM v JOIN l USING (meter_id) GROUP BY 1)
+SELECT p.meter_id, p.ts, p.flow_ls_smoothed, s.average FROM p LEFT JOIN s USING (meter_id)"""
