@@ -65,7 +65,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str], buck
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         cond = [old[k].eqNullSafe(new[k]) for k in key]
         kept = old.join(new.select(*key), cond, "left_anti")
-        merged = kept.unionByName(new.select(*old.columns), allowMissingColumns=True)
+        merged = kept.unionByName(new, allowMissingColumns=True)
     else:
         merged = new
     merged = merged.checkpoint(eager=True)
