@@ -300,3 +300,13 @@ def test_throttle_across_days_and_devices(spark):
     for dev in ("a", "b"):
         got = sorted((r.arrival_ts - naive(base)).total_seconds() for r in kept if r.meter_id == dev)
         assert got == [0, 6, 12]
+
+
+def test_repeated_keys_keep_the_last(spark):
+    bodies = ['{"values": {"d": {"a": {"raw_data": 1}}, "d": {"b": {"raw_data": 2}, "b": {"raw_data": 3}}}}',
+              '{"group_name": "x", "group_name": null, "values": {}}']
+    env = envelopes(spark, bodies)
+    rows = [(r.meter_id, r.measure_name, r.raw_data) for r in ingest.flatten_measures(env).collect()]
+    assert rows == [("d", "b", 3.0)]
+    groups = {r.event_seq: (r.group_name, r.n_devices) for r in ingest.parse_envelopes(env).collect()}
+    assert groups == {0: ("", 1), 1: (None, 0)}
