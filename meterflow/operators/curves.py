@@ -30,25 +30,27 @@ def duration_curve(clean: DataFrame, meters: DataFrame) -> DataFrame:
     return rank_days(daily_mean(registered)).select("meter_id", "day", "flow_avg_day", "m", "n", "p_exceed")
 
 
-def flow_at_exceedance(curve: DataFrame, percent: float = 80.0, value: str = "flow_avg_day") -> DataFrame:
+def flow_at_exceedance(curve: DataFrame, percent: float = 80.0, value: str = "flow_avg_day",
+                       with_days: bool = False) -> DataFrame:
     """Linear interpolation of each curve at ``percent`` exceedance (Q80 by default).
 
     A point exactly at ``percent`` is returned as is; otherwise the two points
     around it are interpolated; outside the curve the result is NULL.  One
     grouped aggregation: the bracketing points are the max/min structs below
-    and above the target.
+    and above the target.  ``with_days`` adds ``n_days`` from the same pass.
     """
     p, y, target = F.col("p_exceed"), F.col(value), F.lit(float(percent))
     agg = curve.groupBy("meter_id").agg(
         F.max(F.when(p == target, F.struct(p.alias("p"), y.alias("y")))).alias("_hit"),
         F.max(F.when(p < target, F.struct(p.alias("p"), y.alias("y")))).alias("_a"),
         F.min(F.when(p > target, F.struct(p.alias("p"), y.alias("y")))).alias("_b"),
+        F.max("n").alias("n_days"),
     )
     a, b = F.col("_a"), F.col("_b")
     interp = a["y"] + (target - a["p"]) / (b["p"] - a["p"]) * (b["y"] - a["y"])
     q = (F.when(F.col("_hit").isNotNull(), F.col("_hit")["y"])
           .when(a.isNotNull() & b.isNotNull(), interp))
-    return agg.select("meter_id", q.alias("q80"))
+    return agg.select("meter_id", *(["n_days"] if with_days else []), q.alias("q80"))
 
 
 def curve_points(curve: DataFrame, cap: int = CURVE_POINT_CAP) -> DataFrame:

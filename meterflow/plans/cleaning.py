@@ -45,9 +45,7 @@ def spike_free_q80(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide readings -> spike filter -> daily means -> duration curve -> Q80, for every meter."""
     clean = clean_measurements(spark, tables_dir)
     ranked = curves.rank_days(summaries.daily_mean(clean))
-    q80 = curves.flow_at_exceedance(ranked)
-    days = ranked.groupBy("meter_id").agg({"n": "max"}).withColumnRenamed("max(n)", "n_days")
-    return days.join(q80, "meter_id").select("meter_id", "n_days", "q80")
+    return curves.flow_at_exceedance(ranked, with_days=True)
 
 
 def daily_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
