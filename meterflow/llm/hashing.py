@@ -11,6 +11,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 PORTION_BYTES = 1 << 21
+PORTION_ROWS = 1 << 12
 
 # Byte -> value, 0 for bytes between words.  Words end at ASCII signs only, so UTF-8 needs no decoding.
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,10 +62,11 @@ class Ranges:
 
 
 def portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, slice) of about 2 MB of text each, or one longer text, to bound what numpy holds."""
+    """(first row, slice) of about 2 MB and 4,096 texts at most, or one longer text; bounds what numpy holds."""
     sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1])
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // PORTION_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+    later = np.diff(group) + np.diff(np.arange(len(texts)) // PORTION_ROWS)
+    cuts = [0, *(np.flatnonzero(later) + 1).tolist(), len(texts)]
     for begin, end in zip(cuts, cuts[1:]):
         if end > begin:
             yield begin, texts.slice(begin, end - begin)

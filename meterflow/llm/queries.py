@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import byte_bpe, decontamination, language, quality, secrets, warc
+from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, quality, secrets, substring_dedup, warc
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
@@ -100,3 +100,15 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove from every document the passages of 50 words and more that earlier documents have."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return substring_dedup.without_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents that are near copies of each other."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, tables, "documents", ["doc_id", "text"]))
