@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, quality, secrets, substring_dedup, warc
+from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, pii, quality, secrets, substring_dedup, warc
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def listed(spans: str | Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
     docs = quality.measured(read_table(spark, tables, "documents", ["doc_id", "text"]))
@@ -33,9 +38,6 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Find the secrets in every document."""
     found = secrets.find_secrets(read_table(spark, tables, "documents", ["doc_id", "text"]))
 
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def count(kind: str):
         return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -112,3 +114,15 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents that are near copies of each other."""
     return jaccard_join.near_duplicate_groups(read_table(spark, tables, "documents", ["doc_id", "text"]))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the personal data in every document."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    found = docs.select("doc_id", pii.find_personal_data(F.col("text"), pii.train()).alias("found"))
+
+    def count(kind: str):
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS[:4]), F.sha2(listed("found.base"), 256).alias("base_sha256"),
+                        listed("found.spans").alias("spans"))
