@@ -27,6 +27,7 @@ SHINGLE = 5
 LEAST = 24
 LEAF, FAN = 32, 8
 GROUP_ROWS = 4096
+BROADCAST_ROWS = 500_000
 WORDS = byte_values(BLANK_SEPARATED, fold_case=True)
 ROW_BITS = np.uint64(52)
 
@@ -258,12 +259,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("rep"), F.first("least").alias("least"), F.first("bitmap").alias("bitmap")), "sets")
     filed = reps.select("rep", F.explode("least").alias("key"))
     counts = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(filed.join(counts, "key"), "shared")
+    shared = stored(filed.join(counts.hint("merge"), "key"), "shared")  # either side grows with the corpus
     possible = in_groups(shared.select("key", "rep").join(reps.select("rep", "size", "bitmap"), "rep"), "key",
                          shared.select("key", "n").distinct(), _possible)
     families = stored(components(possible), "families")
-    members = with_shingles(docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(
-        families.select(F.col("node").alias("rep"), F.col("component").alias("key")), "rep"))
+    named = families.select(F.col("node").alias("rep"), F.col("component").alias("key"))
+    if families.count() <= BROADCAST_ROWS:  # 16 bytes a row; else the texts are shuffled
+        named = F.broadcast(named)
+    members = with_shingles(docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(named, "rep"))
     links = in_groups(members, "key", families.groupBy(F.col("component").alias("key")).agg(F.count("*").alias("n")), _exact)
     groups = components(links).withColumnRenamed("node", "rep")
     named = reps.select("hash1", "hash2", "size", "rep").join(groups, "rep", "left").select(
