@@ -24,7 +24,7 @@ from meterflow.session import work_path
 
 RUN = 50
 ANCHOR = 25
-BROADCAST_RANGES = 500_000
+BROADCAST_RANGES = 2_000_000  # 24 bytes each
 WORDS = byte_values(BLANK_SEPARATED)
 
 
