@@ -34,8 +34,8 @@ def elapsed_hours(later, earlier) -> Column:
 
 
 def utc_day(c) -> Column:
-    """Calendar date of a timestamp in the session zone (UTC for the jobs)."""
-    return F.to_date(_col(c))
+    """UTC calendar date of a timestamp, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(micros(c) / F.lit(24 * MICROS_PER_HOUR)).cast("int"))
 
 
 def parse_naive_time(c) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import elapsed_hours, micros
@@ -19,12 +19,17 @@ UNKNOWN_METER_NAME = "Unknown Misuratore"
 TITLE_PREFIX = "Misuratore "
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case, one character for one: without the dot left over from a Turkish I or a special last sigma."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def meter_catalog(meters: DataFrame, term: str = "", state: str = "all") -> DataFrame:
     """Meters whose id, name or location contains ``term`` (case-insensitive), by active state."""
-    q = F.lower(F.lit(term))
+    q = simple_lower(F.lit(term))
     hit = F.lit(False)
     for c in ("meter_id", "name", "location"):
-        hit = hit | F.coalesce(F.lower(F.col(c)).contains(q), F.lit(False))
+        hit = hit | F.coalesce(simple_lower(F.col(c)).contains(q), F.lit(False))
     d = meters.where(hit)
     if state == "active":
         d = d.where(F.col("is_active"))

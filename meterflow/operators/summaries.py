@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import micros
+from meterflow.functions.times import micros, utc_day
 from meterflow.functions.values import finite_or_null, is_finite
 from meterflow.schemas import DAY_US, HOUR_US
 
@@ -55,7 +55,7 @@ def meter_stats(clean: DataFrame) -> DataFrame:
 def daily_mean(clean: DataFrame) -> DataFrame:
     """Plain mean of finite smoothed flow per meter and UTC day; outliers count at their smoothed value."""
     return (clean.where(is_finite("flow_ls_smoothed"))
-                 .groupBy("meter_id", F.to_date("ts").alias("day"))
+                 .groupBy("meter_id", utc_day("ts").alias("day"))
                  .agg(F.avg("flow_ls_smoothed").alias("flow_avg_day")))
 
 
@@ -149,7 +149,7 @@ def latest_reading(clean: DataFrame) -> DataFrame:
 def outlier_daily(clean: DataFrame) -> DataFrame:
     """Rows and flagged rows per meter and UTC day."""
     flagged = F.coalesce(F.col("is_outlier"), F.lit(False)).cast("long")
-    return (clean.groupBy("meter_id", F.to_date("ts").alias("day"))
+    return (clean.groupBy("meter_id", utc_day("ts").alias("day"))
                  .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(flagged).alias("n_outliers"))
                  .withColumn("outlier_share", F.col("n_outliers") / F.col("n_rows")))
 
@@ -169,5 +169,5 @@ def approx_flow_percentiles(clean: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def approx_reporting_meters_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting meters per UTC day."""
-    return (clean.groupBy(F.to_date("ts").alias("day"))
+    return (clean.groupBy(utc_day("ts").alias("day"))
                  .agg(F.approx_count_distinct("meter_id", rsd).cast("double").alias("approx_meters")))

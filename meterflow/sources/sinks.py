@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+SCHEMA = "_schema"  # an empty copy of the table; readers skip names that start with "_"
 DEFAULT_BUCKETS = 64
 
+# Keeps padding in ids and all six decimals of times.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``path/batch_id=<id>``; a replay overwrites the same folder."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
@@ -60,7 +70,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str], buck
         ts = F.lit(run_time) if run_time is not None else F.current_timestamp()
         new = new.withColumn(stamp, ts.cast("timestamp"))
     new = new.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    if exists(spark, path):
+    if _has_buckets(spark, path):
         touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         cond = [old[k].eqNullSafe(new[k]) for k in key]
@@ -69,12 +79,21 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str], buck
     else:
         merged = new
     merged = merged.checkpoint(eager=True)
+    if not exists(spark, f"{path}/{SCHEMA}"):
+        merged.limit(0).write.mode("overwrite").parquet(f"{path}/{SCHEMA}")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET).parquet(path))
 
 
+def _has_buckets(spark: SparkSession, path: str) -> bool:
+    """Whether any row was ever written; a batch without rows leaves no bucket."""
+    p, fs = _fs(spark, f"{path}/{BUCKET}=*")
+    return bool(fs.globStatus(p))
+
+
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    """The merged table; without rows, but with its columns, if all batches so far were empty."""
+    return spark.read.parquet(path if _has_buckets(spark, path) else f"{path}/{SCHEMA}").drop(BUCKET)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -111,4 +130,4 @@ def write_csv_per_meter(df: DataFrame, path: str, key: str = "meter_id", order:
     The meter column stays inside the files; the folder name repeats it.
     """
     (df.withColumn("meter", F.col(key)).repartition("meter").sortWithinPartitions("meter", order)
-       .write.mode("overwrite").option("header", True).partitionBy("meter").csv(path))
+       .write.mode("overwrite").options(**EXACT_CSV).partitionBy("meter").csv(path))

@@ -91,9 +91,11 @@ def start_incremental_clean(spark: SparkSession, readings_stream: DataFrame, cle
 
 def start_incremental_pivot(spark: SparkSession, raw_stream: DataFrame, stored_keys: DataFrame, inserted_path: str,
                             work: str, checkpoint: str, available_now: bool = True,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None, cursor_ms: int = 0) -> StreamingQuery:
     """Pivot raw rows as they arrive and insert messages whose key the stored table lacks.
 
+    Messages up to ``cursor_ms``, where earlier runs stopped, are left out.
+
     Rows of one message may arrive in different batches, so a batch re-pivots
     every logged row of the messages it touches; keys of the stored table
     always win and are never written.
@@ -110,7 +112,7 @@ def start_incremental_pivot(spark: SparkSession, raw_stream: DataFrame, stored_k
         new = new.withColumn("created_at", F.current_timestamp())
         sinks.upsert(spark, inserted_path, new, ["meter_id", "ts"])
 
-    w = raw_stream.select(*cols).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    w = pivot.since_cursor(raw_stream, cursor_ms).select(*cols).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 
@@ -133,7 +135,7 @@ def start_live_chain(spark: SparkSession, envelopes: DataFrame, work: str, check
     """Envelopes to statistics in one query: ingest, pivot, clean, summarise per batch.
 
     Per batch: append accepted raw rows (and quarantine refused measures);
-    re-pivot the touched messages into the wide table (insert if absent);
+    re-pivot the touched messages, which may have begun in an earlier batch, into the wide table;
     re-filter the touched meters into the clean table; refresh their stats.
     Each write is keyed or batch-id addressed, and the stream offsets are
     committed only after the handler returns.
@@ -147,9 +149,6 @@ def start_live_chain(spark: SparkSession, envelopes: DataFrame, work: str, check
         logged = sinks.read_batches(spark, f"{work}/raw").drop("batch_id")
         msgs = raw.select("meter_id", "parent_timestamp_ms").distinct()
         wide = pivot.pivot_measures(logged.join(msgs, ["meter_id", "parent_timestamp_ms"], "left_semi"))
-        if sinks.exists(spark, f"{work}/wide"):
-            stored = sinks.read_upserted(spark, f"{work}/wide").select("meter_id", "ts")
-            wide = wide.join(stored, ["meter_id", "ts"], "left_anti")
         sinks.upsert(spark, f"{work}/wide", wide, ["meter_id", "ts"])
         touched = raw.select("meter_id").distinct()
         history = sinks.read_upserted(spark, f"{work}/wide").join(touched, "meter_id", "left_semi")
