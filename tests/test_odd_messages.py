@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from meterflow.operators import catalog, hampel, ingest, summaries
+from meterflow.operators import backfill, catalog, hampel, ingest, summaries
 from meterflow.sources import sinks
 from meterflow.sources.history_csv import read_cleaned_csv
 from meterflow.streaming import incremental
@@ -108,3 +108,20 @@ def test_a_series_without_values_is_spread_over_tasks(spark):
         assert hampel.hampel_filter(rows, "v").select(F.spark_partition_id()).distinct().count() > 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", old)
+
+
+def test_duplicate_report_names_the_first_reason(spark):
+    at = "2025-01-01 10:00:00"
+    lines = spark.createDataFrame([("m", "f", k, t, v) for k, (t, v) in enumerate(
+        [(at, 5.0), (at, 5.0), (at, 6.0), ("n/d", 5.0), ("n/d", 5.0)], 2)],
+        "meter_id string, csv_path string, line_no long, t string, flow_ls double")
+    meters = spark.createDataFrame([("m",), ("empty",)], "meter_id string")
+    found = {r.meter_id: tuple(r)[1:] for r in backfill.duplicate_report(meters, lines).collect()}
+    assert found == {"m": (5, 1, 2, 1, 1), "empty": (0, 0, 0, 0, 0)}
+
+
+def test_lateness_of_messages_per_device(spark):
+    at = int(ARRIVAL.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    late = ['{"timestampMsec":%d,"values":{"m":{}}}' % (at + k * 60_000 - delay) for k, delay in enumerate([1500, -500, 3000])]
+    found = ingest.message_lateness(envelopes(spark, [*late, '{"values":{"m":{}}}', "x"])).collect()
+    assert [tuple(r) for r in found] == [("m", 3, 1, -0.5, 1.5, 3.0, 3.0)]
