@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.hashing import Ranges, byte_values, portions, word_hashes
@@ -179,7 +179,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, near: i
     return indexed.select("doc_id", "n_words").join(found, "doc_id", "left").select("doc_id", "n_words", *none)
 
 
-def covered(hits):
+def covered(hits: Column) -> Column:
     """How many positions the sorted (start, end) ranges in ``hits`` cover together."""
     begin = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
     return F.aggregate(hits, begin, lambda s, hit: F.struct(

@@ -23,7 +23,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     each element; a bound variable is not.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def sha256_hex(value: Column) -> Column:
-    return F.sha2(value, 256)
