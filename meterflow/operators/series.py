@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions.times import micros
+from meterflow.operators.lookup import lookup
 from meterflow.operators.sequence import number_rows, with_neighbours
 from meterflow.schemas import RangeSpec, range_spec
 
@@ -29,7 +30,7 @@ def range_slice(clean: DataFrame, key: str = "24h") -> DataFrame:
     if spec.span_us is None:
         d = clean
     else:
-        last = clean.groupBy("meter_id").agg(F.max("ts").alias("_last"))
+        last = lookup(clean.groupBy("meter_id").agg(F.max("ts").alias("_last")))
         d = (clean.join(last, "meter_id")
                   .where(micros(F.col("ts")) >= micros(F.col("_last")) - F.lit(spec.span_us)))
     return d.select(*cols[:3], _nan_null("flow_ls_smoothed").alias("flow_ls_smoothed"), "is_outlier")
@@ -49,17 +50,36 @@ def chart_points(clean: DataFrame, key: str = "24h") -> DataFrame:
     return stride_sample(range_slice(clean, key), range_spec(key).cap)
 
 
+def _series() -> WindowSpec:
+    """One meter's chart points in order.
+
+    They are bounded by twice the range's cap, or by one day of throttled readings (17,280), so a
+    window over them fits any task.
+    """
+    return Window.partitionBy("meter_id").orderBy("ts")
+
+
+def _wide_gap(nxt, gap_us: int):
+    """Whether the next point at time ``nxt`` is further away than ``gap_us``; false without one."""
+    return F.coalesce(micros(nxt) - micros("ts") > F.lit(gap_us), F.lit(False))
+
+
+def _gap_rows(points: DataFrame, gap_us: int) -> DataFrame:
+    """Gap start, end and hours of the rows whose ``_next`` is further away than ``gap_us``."""
+    return points.where(_wide_gap("_next", gap_us)).select(
+        "meter_id", F.col("ts").alias("gap_start"), F.col("_next").alias("gap_end"),
+        ((micros("_next") - micros("ts")) / F.lit(3.6e9)).alias("gap_hours"))
+
+
 def gaps(points: DataFrame, gap_us: int) -> DataFrame:
-    """Consecutive points (by ts, per meter) further apart than ``gap_us``."""
-    d = with_neighbours(points.select("meter_id", "ts"), "meter_id", "ts", prev=None, nxt="_next")
-    span = micros(F.col("_next")) - micros(F.col("ts"))
-    return (d.where(F.col("_next").isNotNull() & (span > F.lit(gap_us)))
-             .select("meter_id", F.col("ts").alias("gap_start"), F.col("_next").alias("gap_end"),
-                     (span / F.lit(3.6e9)).alias("gap_hours")))
+    """Consecutive points (by ts, per meter) further apart than ``gap_us``, in series of any length."""
+    return _gap_rows(with_neighbours(points.select("meter_id", "ts"), "meter_id", "ts", prev=None), gap_us)
 
 
 def gap_ranges(clean: DataFrame, key: str = "24h") -> DataFrame:
-    return gaps(chart_points(clean, key), range_spec(key).gap_us)
+    """Gaps between the chart points of each meter."""
+    points = chart_points(clean, key).select("meter_id", "ts", F.lead("ts").over(_series()).alias("_next"))
+    return _gap_rows(points, range_spec(key).gap_us)
 
 
 def data_gap_report(clean: DataFrame, threshold_hours: float = 2.0) -> DataFrame:
@@ -75,29 +95,24 @@ def gap_markers(points: DataFrame, spec: RangeSpec) -> DataFrame:
     midpoint for long ranges and untimed otherwise.  Otherwise NULL values
     are dropped and a midpoint break is added only between two valued points.
     """
-    p = points.select("meter_id", "ts", F.col("flow_ls_smoothed").alias("value"))
-    p = p.withColumn("_tv", F.struct(F.col("ts").alias("t"), F.col("value").alias("v")))
-    p = (with_neighbours(p, "meter_id", "ts", value="_tv", prev=None, nxt="_ntv")
-         .withColumn("_nts", F.col("_ntv")["t"]).withColumn("_nval", F.col("_ntv")["v"]).drop("_tv", "_ntv"))
-    counts = p.groupBy("meter_id").agg(F.count(F.lit(1)).alias("_n"))
-    p = p.join(counts, "meter_id")
-    long_series = F.col("_n") > MARKER_THRESHOLD
-    is_gap = F.coalesce(micros(F.col("_nts")) - micros(F.col("ts")) > F.lit(spec.gap_us), F.lit(False))
-    emitted = long_series | F.col("value").isNotNull()
-    brk = is_gap & (long_series | (F.col("value").isNotNull() & F.col("_nval").isNotNull()))
-    mid = F.timestamp_micros(F.shiftright(micros(F.col("ts")) + micros(F.col("_nts")), 1))
-    brk_ts = F.when(~long_series | F.lit(spec.long_range), mid)
-    p = (p.withColumn("_emit", emitted.cast("int")).withColumn("_brk", brk.cast("int"))
-          .withColumn("_w", F.col("_emit") + F.col("_brk"))
-          .withColumn("_brk_ts", brk_ts))
-    p = number_rows(p, "meter_id", "ts", counted="_w", pos="_seq")
-    pts = p.where(F.col("_emit") == 1).select(
-        "meter_id", F.col("_seq").cast("int").alias("seq"), "ts", "value",
-        F.col("value").isNull().alias("is_break"))
-    breaks = p.where(F.col("_brk") == 1).select(
-        "meter_id", (F.col("_seq") + F.col("_emit")).cast("int").alias("seq"),
-        F.col("_brk_ts").alias("ts"), F.lit(None).cast("double").alias("value"), F.lit(True).alias("is_break"))
-    return pts.unionByName(breaks)
+    point = F.struct("ts", F.col("flow_ls_smoothed").alias("value"))
+    p = points.select("meter_id", "ts", F.col("flow_ls_smoothed").alias("value"), F.lead(point).over(_series()).alias("_next"),
+                      (F.count(F.lit(1)).over(Window.partitionBy("meter_id")) > MARKER_THRESHOLD).alias("_long"))
+    long_series, value, nxt = F.col("_long"), F.col("value"), F.col("_next")
+    brk = _wide_gap(nxt["ts"], spec.gap_us) & (long_series | (value.isNotNull() & nxt["value"].isNotNull()))
+    mid = F.timestamp_micros(F.shiftright(micros("ts") + micros(nxt["ts"]), 1))
+
+    def row(ts, value, is_break):
+        return F.struct(ts.alias("ts"), value.alias("value"), is_break.alias("is_break"))
+
+    rows = F.array_compact(F.array(
+        F.when(long_series | value.isNotNull(), row(F.col("ts"), value, value.isNull())),
+        F.when(brk, row(F.when(~long_series | F.lit(spec.long_range), mid), F.lit(None).cast("double"), F.lit(True)))))
+    p = p.select("meter_id", "ts", rows.alias("_rows"))
+    before = F.coalesce(F.sum(F.size("_rows")).over(_series().rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (p.select("meter_id", before.alias("_before"), "_rows")
+             .select("meter_id", "_before", F.posexplode("_rows").alias("_k", "_row"))
+             .select("meter_id", (F.col("_before") + F.col("_k")).cast("int").alias("seq"), "_row.*"))
 
 
 def lttb_indices(x: np.ndarray, y: np.ndarray, samples: int) -> np.ndarray:
@@ -176,3 +191,18 @@ def series_payload(points: DataFrame) -> DataFrame:
         F.transform("_p", lambda r: nn(r["flow_ls_raw"])).alias("raw"),
         F.transform("_p", lambda r: nn(r["flow_ls_smoothed"])).alias("smoothed"),
         F.transform("_p", lambda r: r["is_outlier"]).alias("outlier"))
+
+
+def meter_chart(clean: DataFrame, stats: DataFrame, key: str = "24h") -> DataFrame:
+    """Chart points in order with the gaps after them and the stored mean of the range.
+
+    ``clean`` holds the readings of the one meter asked for, ``stats`` its statistics.
+    """
+    spec = range_spec(key)
+    average = F.col(spec.average_column) if spec.average_column else F.lit(None).cast("double")
+    points = chart_points(clean, key).withColumns({
+        "seq": (F.row_number().over(_series()) - 1).cast("int"),
+        "gap_after": _wide_gap(F.lead("ts").over(_series()), spec.gap_us)})
+    return points.join(stats.select("meter_id", average.alias("average")), "meter_id", "left").select(
+        "seq", "ts", _nan_null("flow_ls_raw").alias("flow_ls_raw"), "flow_ls_smoothed", "is_outlier", "gap_after",
+        "average").orderBy("seq")

@@ -1,19 +1,20 @@
 """Per-meter summaries of the clean table: statistics, daily means, histograms, extents.
 
 All are plain grouped aggregations (partial aggregation before the shuffle)
-plus joins to per-meter aggregates, which adaptive execution broadcasts when
-the measured per-meter table is small.
+plus joins to per-meter aggregates, which are stored first and sent to all
+executors if few enough, so that the readings themselves are not shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import micros, utc_day
 from meterflow.functions.values import finite_or_null, is_finite
+from meterflow.operators.lookup import lookup
 from meterflow.schemas import DAY_US, HOUR_US
 
 # Trailing windows of the statistics table: column -> span in microseconds.
@@ -39,8 +40,7 @@ def meter_stats(clean: DataFrame) -> DataFrame:
     valid rows get no row.
     """
     v = _valid(clean)
-    last = v.groupBy("meter_id").agg(F.max("ts").alias("_last"))
-    j = v.join(last, "meter_id")
+    j = v.join(lookup(v.groupBy("meter_id").agg(F.max("ts").alias("_last"))), "meter_id")
     age = micros(F.col("_last")) - micros(F.col("ts"))
     windows = [F.avg(F.when(age <= F.lit(span), F.col("flow_ls_smoothed"))).alias(name)
                for name, span in STAT_WINDOWS.items()]
@@ -82,26 +82,50 @@ def flow_histogram(clean: DataFrame, bins: int = 100, hours: int = 0,
     vals = clean.where(is_finite("flow_ls_smoothed")).select("meter_id", "ts", F.col("flow_ls_smoothed").alias("v"))
     if end is not None:
         vals = vals.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    bounds = vals.groupBy("meter_id").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return _binned(vals, ["meter_id"], bins, include_max).select(
+        "meter_id", F.lit(start).cast("timestamp").alias("window_start"), F.lit(end).cast("timestamp").alias("window_end"),
+        "bin_index", "range_start", "range_end", "count")
+
+
+def _binned(vals: DataFrame, key: list[str], bins: int, include_max: bool = False) -> DataFrame:
+    """All ``bins`` bins of the values ``v`` of each ``key``, as ``flow_histogram`` defines them."""
+    bounds = lookup(vals.groupBy(*key).agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
     lo, hi, v = F.col("lo"), F.col("hi"), F.col("v")
     bucket = (F.when(hi == lo, F.lit(1))
                .when(v == hi, F.lit(bins if include_max else bins + 1))
                .otherwise(F.floor(F.lit(bins) * (v - lo) / (hi - lo)) + 1)).cast("int")
-    counts = (vals.join(bounds, "meter_id")
-                  .select("meter_id", bucket.alias("bin_index"))
+    counts = (vals.join(bounds, key)
+                  .select(*key, bucket.alias("bin_index"))
                   .where(F.col("bin_index") <= bins)
-                  .groupBy("meter_id", "bin_index").agg(F.count(F.lit(1)).alias("count")))
+                  .groupBy(*key, "bin_index").agg(F.count(F.lit(1)).alias("count")))
     width = (hi - lo) / F.lit(bins)
-    dense = bounds.select("meter_id", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin_index"))
+    dense = bounds.select(*key, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin_index"))
     i = F.col("bin_index")
-    return (dense.join(counts, ["meter_id", "bin_index"], "left")
-                 .select("meter_id",
-                         F.lit(start).cast("timestamp").alias("window_start"),
-                         F.lit(end).cast("timestamp").alias("window_end"),
-                         i.cast("int").alias("bin_index"),
-                         (lo + (i - 1) * width).alias("range_start"),
-                         (lo + i * width).alias("range_end"),
-                         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+    return (dense.join(counts, [*key, "bin_index"], "left")
+                 .select(*key, i.cast("int").alias("bin_index"), (lo + (i - 1) * width).alias("range_start"),
+                         (lo + i * width).alias("range_end"), F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
+
+
+def window_histograms(clean: DataFrame, stored: DataFrame, as_of: dt.datetime, hours: tuple[int, ...] = (24, 168, 720),
+                      bins: int = 100) -> DataFrame:
+    """Histograms over the last ``hours`` before ``as_of`` and over every bounded window in ``stored``.
+
+    ``stored_count`` is the count that ``stored`` has for the same meter, window and bin.
+    """
+    def window(start, end) -> Column:
+        return F.struct(F.lit(start).cast("timestamp").alias("window_start"), F.lit(end).cast("timestamp").alias("window_end"))
+
+    bounded = stored.where(F.col("window_end").isNotNull())
+    refreshed = lookup(bounded.groupBy("meter_id").agg(
+        F.collect_set(F.struct("window_start", "window_end")).alias("_stored")))
+    usual = F.array(*[window(*hour_window(h, as_of)) for h in hours])
+    windows = F.array_distinct(F.concat(usual, F.coalesce("_stored", F.array())))
+    vals = (clean.where(is_finite("flow_ls_smoothed")).join(refreshed, "meter_id", "left")
+                 .select("meter_id", F.col("flow_ls_smoothed").alias("v"), F.inline(F.filter(
+                     windows, lambda w: (F.col("ts") >= w["window_start"]) & (F.col("ts") < w["window_end"])))))
+    key = ["meter_id", "window_start", "window_end"]
+    return _binned(vals, key, bins).join(
+        bounded.select(*key, "bin_index", F.col("count").alias("stored_count")), [*key, "bin_index"], "left")
 
 
 def latest_histogram(hist: DataFrame) -> DataFrame:
@@ -121,6 +145,30 @@ def histogram_percent(hist: DataFrame) -> DataFrame:
                           ((F.col("range_start") + F.col("range_end")) / 2).alias("midpoint")))
 
 
+def chart_payloads(curve: DataFrame, hist: DataFrame) -> DataFrame:
+    """Each meter's duration curve and latest histogram as aligned arrays; empty where it has none.
+
+    ``curve`` is thinned to chart points, which bounds the arrays.
+    """
+    points = curve.groupBy("meter_id").agg(F.array_sort(F.collect_list(F.struct("p_exceed", "flow_avg_day"))).alias("_c"))
+    row = F.struct("bin_index", "window_start", F.col("window_end").isNull().alias("unbounded"), "window_end",
+                   "range_start", "range_end", "count")
+    bins = latest_histogram(hist).groupBy("meter_id").agg(
+        F.array_sort(F.collect_list(row)).alias("_h"), F.sum("count").alias("_total"))
+
+    def values(rows: str, field: str, name: str, kind: str) -> Column:
+        return F.coalesce(F.transform(rows, lambda r: r[field]), F.array()).cast(f"array<{kind}>").alias(name)
+
+    total = F.col("_total")
+    share = F.transform("_h", lambda r: F.when(total == 0, 0.0).otherwise(100.0 * r["count"] / total))
+    return points.join(bins, "meter_id", "full").select(
+        "meter_id", values("_c", "p_exceed", "exceedance_percent", "double"),
+        values("_c", "flow_avg_day", "flow_ls_smoothed", "double"), values("_h", "bin_index", "bin_index", "int"),
+        values("_h", "range_start", "range_start", "double"), values("_h", "range_end", "range_end", "double"),
+        values("_h", "count", "count", "bigint"),
+        F.coalesce(share, F.array()).cast("array<double>").alias("percent"))
+
+
 def last_seen(clean: DataFrame) -> DataFrame:
     """Latest reading time per meter, whatever its flow or flag."""
     return clean.groupBy("meter_id").agg(F.max("ts").alias("last_ts"))

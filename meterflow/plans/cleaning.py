@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import cleaning, curves, summaries
+from meterflow.operators.pivot import CLEAN_JOB
 from meterflow.sources.tables import read_table
 
 CLEAN_COLS = ["meter_id", "ts", "flow_ls_raw", "flow_ls_smoothed", "is_outlier",
@@ -82,6 +84,13 @@ def outlier_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.outlier_daily(_clean(spark, tables_dir, ["meter_id", "ts", "is_outlier"]))
 
 
+def cleaning_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next cleaning run will read per meter, and what its cursor has passed too early."""
+    cursors = read_table(spark, tables_dir, "etl_cursors").where(F.col("job_name") == CLEAN_JOB)
+    row = cursors.select("last_timestamp_ms", F.unix_micros("updated_at")).first() or (0, None)
+    return cleaning.cleaning_backlog(read_table(spark, tables_dir, "readings", ["meter_id", "ts", "created_at"]), *row)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.
 # Tests run it next to the Spark jobs above and compare the results.
 
@@ -200,3 +209,10 @@ USING (meter_id)"""
 REGISTERED_READINGS_SQL = """
 SELECT meter_id, ts, flow_ls_smoothed, is_outlier FROM clean_readings
 WHERE meter_id IN (SELECT meter_id FROM meters)"""
+
+CLEANING_BACKLOG_SQL = """
+WITH k AS (SELECT last_timestamp_ms * 1000 AS c, updated_at AS u FROM etl_cursors WHERE job_name = 'clean_measurements'),
+r AS (SELECT meter_id, ts, epoch_us(ts) > c AS pending FROM readings, k WHERE epoch_us(ts) > c OR created_at > u)
+SELECT meter_id, count(*) FILTER (WHERE pending) AS n_pending, count(*) FILTER (WHERE NOT pending) AS n_missed,
+       min(ts) FILTER (WHERE NOT pending) AS first_missed_ts
+FROM r GROUP BY 1"""

@@ -7,3 +7,9 @@ import datetime as dt
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 DEFAULT_RANGE = "24h"
+
+# The meter that single-meter charts show when the caller names none.
+DEFAULT_METER = "FM-000-00000"
+
+# Local time of calendar days, nights and history files.
+DEFAULT_ZONE = "Europe/Rome"

@@ -44,3 +44,25 @@ def test_cursor_filter_reaches_the_scan(spark, sf01):
 def test_rolling_window_is_partitioned_by_meter_and_block(spark, sf01):
     plan = plan_of(cleaning.clean_measurements(spark, sf01))
     assert "_hblk" in plan and "hashpartitioning(meter_id" in plan
+
+
+def test_gap_markers_read_the_table_twice_at_most(spark, sf01):
+    assert plan_of(series.gap_markers(spark, sf01)).count("Scan parquet") <= 2
+    assert plan_of(series.gap_markers(spark, sf01, "all")).count("Scan parquet") <= 2
+
+
+def test_chart_of_one_meter_filters_at_the_scan(spark, sf01):
+    for job in (series.meter_chart, series.gap_markers, series.series_payload, series.lttb_downsample):
+        assert "EqualTo(meter_id,FM-000-00000)" in plan_of(job(spark, sf01, meter="FM-000-00000"))
+
+
+@pytest.mark.parametrize("job", [cleaning.refresh_stats, summaries.refresh_flow_histogram, series.range_slice])
+def test_readings_are_not_shuffled_to_meet_their_meters_numbers(spark, sf01, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        lines = plan_of(job(spark, sf01)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = next(k for k in range(len(lines) - 1, -1, -1) if "BroadcastHashJoin" in lines[k])
+    assert not any("Exchange hashpartitioning" in line for line in lines[joined:])
