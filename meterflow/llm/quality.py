@@ -98,7 +98,7 @@ def prose_rules(text: Column, measures: dict[str, Column] | None = None) -> list
         Rule("symbols", 10 * known.get("n_symbols", symbols(text)) > n_words),
         Rule("repeated_lines", 2 * known.get("n_dup_lines", repeated_lines(text)) > n_lines),
         Rule("word_length", (n_chars < 2 * n_words) | (n_chars > 20 * n_words)),
-        Rule("few_letters", 10 * (F.length(text) - F.length(F.regexp_replace(text, r"\p{L}+", ""))) < 6 * n_chars),
+        Rule("few_letters", 10 * (F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", ""))) < 6 * n_chars),
     ]
 
 
