@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import byte_bpe, decontamination, jaccard_join, quality, secrets
 from meterflow.llm.queries import RANK_FILE
+from meterflow.llm.text import ids_are_unique, row_id
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
@@ -24,16 +25,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    copies = jaccard_join.near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the least id of each group of near duplicates.
+
+    Where ids are NULL or repeated, rows are told apart by a hash, and the least hash stays; of
+    equal rows, one stays.
+    """
+    row = row_id(docs)
+    groups = jaccard_join.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("__row"))
+    kept = docs.withColumn("__row", row).join(copies, "__row", "left_anti")
+    return (kept if ids_are_unique(docs) else kept.dropDuplicates(["__row"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
     items = read_table(spark, tables, "benchmark", ["item_id", "text"])
-    leaks = decontamination.contamination(docs, items).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    row = row_id(docs)
+    found = decontamination.contamination(docs.select(row.alias("doc_id"), "text"), items)
+    leaks = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("__row"))
+    return docs.withColumn("__row", row).join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.hashing import Ranges, byte_values, portions, word_hashes
+from meterflow.llm.text import by_row
 from meterflow.session import work_path
 
 WINDOW = 10
@@ -105,7 +106,8 @@ def intersected(postings: DataFrame, query: DataFrame, near: int = 0) -> DataFra
         "doc_id", "phrase", "rank", "chosen", (F.col("position") - F.col("offset")).alias("start"))
     if not near:
         return (placed.where("start >= 0").groupBy("doc_id", "phrase", "start", "chosen")
-                .agg(F.count("*").alias("n")).where("n = chosen").select("doc_id", "phrase", "start"))
+                .agg(F.bit_or(F.expr("shiftleft(1, rank - 1)")).alias("ranks"))  # equal rows post each term again
+                .where("ranks = shiftleft(1, chosen) - 1").select("doc_id", "phrase", "start"))
     lead = placed.where("rank = 1").select("doc_id", "phrase", F.col("start").alias("lead"))
     return (lead.join(placed, ["doc_id", "phrase"]).where(F.abs(F.col("start") - F.col("lead")) <= near)
             .groupBy("doc_id", "phrase", "lead", "chosen").agg(F.countDistinct("rank").alias("n"))
@@ -144,9 +146,13 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, near: i
     """Per document (doc_id, text): ``n_words``, ``hits`` (start and end word) and ``item_ids``.
 
     ``items`` has (item_id, text).  Hits are sorted and overlap where windows do.  Documents or
-    items without words match nothing; repeated items count once.  With ``near``, matches are not
-    compared word for word.
+    items without words match nothing; repeated items count once.  Each row is searched on its own,
+    also where ``doc_id`` is NULL or repeated.  With ``near``, matches are not compared word for word.
     """
+    return by_row(docs, lambda rows: _contamination(rows, items, size, near))
+
+
+def _contamination(docs: DataFrame, items: DataFrame, size: int, near: int) -> DataFrame:
     spark = docs.sparkSession
     folder = work_path(spark, "decontamination")
     windows(items, size).distinct().write.parquet(f"{folder}/windows")

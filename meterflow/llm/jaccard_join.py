@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import components, labels
 from meterflow.llm.hashing import BLANK_SEPARATED, Ranges, byte_values, mixed, portions, word_hashes
+from meterflow.llm.text import ids_are_unique, row_id
 from meterflow.session import work_path
 
 SHINGLE = 5
@@ -244,8 +245,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document (integer doc_id, text): ``n_shingles`` and ``component_id``, its group's least doc_id.
 
     Documents are linked if 100 * intersection >= 75 * union, and grouped by any chain of links.
-    Texts of fewer than 5 words are one shingle; those without words, and NULL, stand alone.
+    Texts of fewer than 5 words are one shingle; those without words, and NULL, stand alone.  Rows
+    whose ``doc_id`` is NULL or repeated are compared like all others; a group of NULL ids only has
+    a NULL ``component_id``.
     """
+    if ids_are_unique(docs):
+        return _groups(docs)
+    row = row_id(docs)
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    found = _groups(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "n_shingles", F.col("component_id").alias("group")).join(ids, "row")
+    least = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "group").select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    """``near_duplicate_groups`` where ``doc_id`` is not NULL and names one text."""
     spark = docs.sparkSession
     folder = work_path(spark, "near-duplicates")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.hashing import BLANK_SEPARATED, Ranges, byte_values, portions, word_hashes
-from meterflow.llm.text import let, words
+from meterflow.llm.text import by_row, let, words
 from meterflow.session import work_path
 
 RUN = 50
@@ -103,8 +103,8 @@ def runs(docs: DataFrame, ranges: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end): word ranges of ``docs`` (doc_id, text) whose 50-word runs stand in earlier documents.
 
-    "Earlier" means a smaller ``doc_id``.  Ranges of a document may overlap.  Texts under 50 words,
-    NULL texts and repeats within one document give none.
+    "Earlier" means a smaller ``doc_id``, which must name one text.  Ranges of a document may overlap.
+    Texts under 50 words, NULL texts and repeats within one document give none.
     """
     spark = docs.sparkSession
     folder = work_path(docs.sparkSession, "passages")
@@ -148,7 +148,15 @@ def kept_ranges(spans: Column, n: Column) -> Column:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, ``n_removed`` and ``kept_text``, its other words joined by spaces."""
+    """Per document: ``n_words``, ``n_removed`` and ``kept_text``, its other words joined by spaces.
+
+    A NULL ``doc_id`` counts as the smallest.  Different texts with one ``doc_id`` count as documents
+    in a fixed order; equal rows are one document and keep the same words.
+    """
+    return by_row(docs, _without_repeats)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     kept = let(words(F.col("text")), lambda w: F.struct(
