@@ -10,7 +10,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 19
 PORTION_ROWS = 1 << 12
 
 # Byte -> value, 0 for bytes between words.  Words end at ASCII signs only, so UTF-8 needs no decoding.
@@ -62,7 +62,7 @@ class Ranges:
 
 
 def portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, slice) of about 2 MB and 4,096 texts at most, or one longer text; bounds what numpy holds."""
+    """(first row, slice) of about 512 KB and 4,096 texts at most, or one longer text; bounds what numpy holds."""
     sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1])
     group = (np.cumsum(sizes, dtype=np.int64) - sizes) // PORTION_BYTES
     later = np.diff(group) + np.diff(np.arange(len(texts)) // PORTION_ROWS)
