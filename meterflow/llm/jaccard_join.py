@@ -43,7 +43,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = Ranges(hashes).hashes(start, np.minimum(start + SHINGLE, at[row + 1]))
     keys = np.sort(row.astype(np.uint64) << ROW_BITS | found >> np.uint64(12))
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
-    begins = np.searchsorted(keys, np.arange(len(n) + 1, dtype=np.uint64) << ROW_BITS)
+    begins = np.append(np.searchsorted(keys, np.arange(len(n), dtype=np.uint64) << ROW_BITS), len(keys))
     return keys & np.uint64((1 << 52) - 1), begins
 
 
