@@ -3,7 +3,8 @@
 Patterns find assignments, access keys and hexadecimal keys.  Beyond those, every long unbroken
 string is a candidate: a window slides over it, the counts of the characters inside are updated
 as one enters and one leaves, and the highest Shannon entropy is held against the limit of the
-string's character class.  An allow-list keeps placeholders and the like out.
+string's character class.  Strings with letters of one case are judged without the signs around
+them, as hyphened words look the same.  An allow-list keeps placeholders and the like out.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
+ONE_CASE = r"(?<![A-Za-z0-9])(?:[a-z0-9]{24,}+|[A-Z0-9]{24,}+)(?![A-Za-z0-9])"
 WINDOW = 24
 
 # Strings that look random but are no secrets: placeholders, runs, UUIDs and paths of words.
@@ -42,6 +44,9 @@ class CharacterClass(NamedTuple):
 CLASSES = (
     CharacterClass((r"^[0-9A-Fa-f]+$", r"[0-9]", r"[A-Fa-f]"), 3.0),
     CharacterClass((r"[0-9]", r"[a-z]", r"[A-Z]"), 3.8),
+    # Joined words reach the entropy of random letters, but hold a number in one place at most.
+    CharacterClass((r"^[a-z0-9]+$", r"[0-9][a-z]+[0-9]"), 3.5),
+    CharacterClass((r"^[A-Z0-9]+$", r"[0-9][A-Z]+[0-9]"), 3.4),
 )
 
 def _located(text: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -122,11 +127,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                            lambda x: F.length(F.regexp_extract(x["value"], ASSIGN, 2)) >= 12)
     base = F.sort_array(_spans(F.concat(long_enough, _located(text, ACCESS, "access", 1),
                                         _located(text, HEX, "hex", 2))))
-    found = docs.withColumn("base_spans", base)
-    outside = F.filter(_located(text, CANDIDATE, "entropy", 3), lambda x: ~F.exists(
-        F.col("base_spans"), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-        & looks_random(x["value"]))
-    return found.withColumn("spans", F.sort_array(F.concat("base_spans", _spans(outside))))
+    found = docs.withColumn("base_spans", base).withColumn("spans", F.col("base_spans"))
+    for pattern in (CANDIDATE, ONE_CASE):
+        outside = F.filter(_located(text, pattern, "entropy", 3), lambda x: ~F.exists(
+            F.col("spans"), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+            & looks_random(x["value"]))
+        found = found.withColumn("spans", F.sort_array(F.concat("spans", _spans(outside))))
+    return found
 
 
 def redacted(docs: DataFrame) -> DataFrame:
