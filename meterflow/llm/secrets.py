@@ -115,12 +115,19 @@ def _spans(found: Column) -> Column:
     return F.transform(found, lambda x: F.struct(x["start"], x["rank"], x["kind"], x["end"]))
 
 
+def _covered(x: Column, spans: Column) -> Column:
+    """Whether the sorted ``spans`` together hold every character of ``x``."""
+    return F.aggregate(spans, x["start"], lambda at, span: F.when(
+        span["start"] <= at, F.greatest(at, span["end"])).otherwise(at)) >= x["end"]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base_spans`` (fixed formats) and ``spans`` (those and random strings).
 
     A span has ``kind`` (assign, access, hex or entropy), ``start`` and ``end`` in characters, end
-    exclusive; spans are sorted by start.  NULL and empty texts have none.  Columns of these names
-    are replaced.
+    exclusive; spans are sorted by start.  A random string that a fixed format covers in part has a
+    span of its own, which overlaps the other.  NULL and empty texts have none.  Columns of these
+    names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     long_enough = F.filter(_located(text, ASSIGN, "assign", 0),
@@ -129,10 +136,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                         _located(text, HEX, "hex", 2))))
     found = docs.withColumn("base_spans", base).withColumn("spans", F.col("base_spans"))
     for pattern in (CANDIDATE, ONE_CASE):
-        outside = F.filter(_located(text, pattern, "entropy", 3), lambda x: ~F.exists(
-            F.col("spans"), lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-            & looks_random(x["value"]))
-        found = found.withColumn("spans", F.sort_array(F.concat("spans", _spans(outside))))
+        more = F.filter(_located(text, pattern, "entropy", 3),
+                        lambda x: ~_covered(x, F.col("spans")) & looks_random(x["value"]))
+        found = found.withColumn("spans", F.sort_array(F.concat("spans", _spans(more))))
     return found
 
 
