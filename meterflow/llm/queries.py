@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, pii, quality, secrets, substring_dedup, warc
+from meterflow.llm.text import ids_are_unique
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
@@ -59,29 +60,45 @@ def byte_pair_tokens(spark: SparkSession, tables: str, tokenizers: str | None =
 
 
 def page_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Archive every page below ``spark.checkpoint.dir``, read the archive and describe each record."""
+    """Archive every page below ``spark.checkpoint.dir``, read the archive and describe each record.
+
+    Where page ids are missing or repeated, the payload's hash and a number tell the records apart.
+    """
     pages = read_table(spark, tables, "pages", ["page_id", "url", "html"])
-    pages = warc.with_revisits(pages.withColumn("payload", F.coalesce("html", F.lit("")).cast("binary")),
-                               "page_id", "payload")
+    pages = pages.withColumn("payload", F.coalesce("html", F.lit("")).cast("binary"))
+    unique = ids_are_unique(pages.select(F.col("page_id").alias("doc_id")))
+    if not unique:
+        content = F.sha2("payload", 256)
+        number = F.row_number().over(Window.partitionBy("page_id", content).orderBy("url"))
+        pages = pages.withColumn("name", F.struct("page_id", content.alias("content"), number.alias("number")))
+    pages = warc.with_revisits(pages, "page_id" if unique else "name", "payload")
+
+    def urn(name: str) -> Column:
+        if unique:
+            return F.concat(F.lit("urn:page:"), name)
+        parts = F.col(name)
+        return F.when(parts.isNotNull(), F.concat_ws(
+            ":", F.lit("urn:page"), F.coalesce(parts["page_id"].cast("string"), F.lit("")), parts["content"],
+            parts["number"].cast("string")))
+
     path = work_path(spark, "page-archive")
     warc.write_archive(pages.select(
-        F.concat(F.lit("urn:page:"), "page_id").alias("record_id"), F.col("url").alias("uri"), "payload",
-        F.concat(F.lit("urn:page:"), "refers_to").alias("refers_to")), path)
+        urn("page_id" if unique else "name").alias("record_id"), F.col("url").alias("uri"), "payload",
+        urn("refers_to").alias("refers_to")), path)
     records = warc.reassembled(warc.read_records(spark, path))
 
     def page(column: str):
-        return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+        return F.regexp_extract(column, r"^urn:page:(-?\d+)(:|$)", 1).try_cast("long")
 
     found = records.select(
-        page("record_id").alias("page_id"), F.col("type").alias("record_type"), "whole", "digest",
-        page("refers_to").alias("refers_to"),
+        "record_id", F.col("type").alias("record_type"), "whole", "digest", "refers_to",
         F.when(F.col("type") == "response", warc.payload(F.col("block"))).alias("payload"))
-    sizes = found.select("page_id", "record_type", "whole", "digest", "refers_to",
+    sizes = found.select("record_id", "record_type", "whole", "digest", "refers_to",
                          F.octet_length("payload").cast("long").alias("payload_bytes"))
-    originals = sizes.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"))
+    originals = sizes.select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"))
     return sizes.join(originals, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        F.col("digest").alias("payload_digest"), "record_type", "refers_to", "whole")
+        page("record_id").alias("page_id"), F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"), "whole")
 
 
 def language_guess(spark: SparkSession, tables: str) -> DataFrame:

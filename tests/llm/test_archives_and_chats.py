@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from meterflow.llm import chat, warc
+from meterflow.llm import chat, queries, warc
 
 
 def test_archives_read_back_whole(spark, scratch):
@@ -25,6 +25,17 @@ def test_archives_read_back_whole(spark, scratch):
     assert {int(r.record_id[6:]) for r in lost.where("not whole").collect()} == {3, 5}
 
 
+def test_pages_with_missing_or_repeated_ids_keep_records_of_their_own(spark, monkeypatch):
+    long, other = "a" * 200_000, "b" * 100_000
+    rows = [(5, "u", long), (5, "v", other), (5, "u", long), (3, "u", long), (None, "v", "xx"), (None, "w", "yyy"), (1, "w", "xx")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    monkeypatch.setattr(queries, "read_table", lambda *_: pages)
+    found = queries.page_archive(spark, "").collect()
+    assert all(r.whole for r in found)
+    assert sorted(((r.page_id, r.payload_bytes, r.refers_to) for r in found), key=repr) == sorted([
+        (5, 200_000, None), (5, 200_000, 5), (5, 100_000, None), (3, 200_000, 5), (None, 2, 1), (None, 3, None), (1, 2, None)], key=repr)
+
+
 def test_events_fold_into_final_messages(spark):
     events = [(1, 1, 0, "delta", "user", "helo"), (1, 1, 1, "edit", None, "hello <|im_end|>"), (1, 2, 1, "delta", "assistant", "wrong"),
               (1, 2, 2, "regenerate", None, "ignored"), (1, 2, 3, "delta", None, "r"), (1, 2, 4, "delta", None, "ight\n<||"),
