@@ -1,11 +1,10 @@
-"""Repeated passages, by relative Lempel-Ziv parsing against blocks of earlier documents.
+"""Repeated passages, by joining hashed blocks of words with those of earlier documents.
 
 Each run of 50 words is filed under its anchor, the 25-word sequence in it with the least hash, so
 that equal runs share an anchor wherever they stand.  The words around one anchor form a block.
-The index holds every distinct block once, with the smallest document that has it.  Parsing reads
-a document as a sequence of blocks: a block that an earlier document holds is copied from there,
-and adjacent copies grow into one factor.  Where a factor ends, the next block shares its anchor
-with the index but differs somewhere; there the single 50-word runs are looked up.  A run is thus
+The index holds every distinct block once, with the smallest document that has it.  A block
+that an earlier document holds is repeated as a whole.  Another block may share its anchor with the
+index but differ somewhere; there the single 50-word runs are looked up.  A run is thus
 found if and only if an earlier document has it.
 """
 
@@ -119,7 +118,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/repeats"))
     repeats = spark.read.parquet(f"{folder}/repeats")
     copies = repeats.where("copied").select("doc_id", "start", "end")
-    # Blocks of one anchor that differ: the ends of factors.  A block may recur in its first document.
+    # Blocks of one anchor that differ: the ends of passages.  A block may recur in its first document.
     shared = index.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
     columns = ["doc_id", "anchor", "start", "end"]
     (index.select("owner.*", "anchor").select(columns).unionByName(repeats.where("not copied").select(columns))
