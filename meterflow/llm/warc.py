@@ -1,4 +1,4 @@
-"""WARC archives as text files that Spark can split between any two records.
+"""WARC archives as compressed text files of a bounded number of records.
 
 A page whose payload another page repeats is written as a ``revisit`` of it.  Payloads are sent in
 chunked transfer framing and cut into segments of bounded size: the first segment is the
@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.lookup import lookup
+
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 SEGMENT_BYTES = 64 * 1024
+FILE_RECORDS = 20_000
 CHUNK_BYTES = 16 * 1024
 
 RECORD = ("record_id string, type string, uri string, digest string, refers_to string, "
@@ -90,19 +93,20 @@ def page_records(record_id: str, uri: str | None, payload: bytes, refers_to: str
 def with_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:
     """Add ``refers_to``: the largest ``key`` with the same payload, or NULL on that row itself.
 
-    Only payloads that occur more than once are joined, by their SHA-256.
+    Payloads are compared by their SHA-256.  Only hashes that occur more than once are looked up,
+    so the payloads themselves stay where they are while those are few.
     """
-    hashed = pages.withColumn("__hash", F.sha2(payload, 256))
-    repeated = (hashed.groupBy("__hash").agg(F.max(key).alias("refers_to"), F.count("*").alias("__n"))
-                .where("__n > 1").drop("__n"))
-    joined = hashed.drop("refers_to").join(repeated, "__hash", "left").drop("__hash")
+    hashed = pages.drop("refers_to").withColumn("__hash", F.unhex(F.sha2(payload, 256)))
+    repeated = lookup(hashed.groupBy("__hash").agg(F.max(key).alias("refers_to"), F.count("*").alias("__n"))
+                      .where("__n > 1").drop("__n"))
+    joined = hashed.join(repeated, "__hash", "left").drop("__hash")
     return joined.withColumn("refers_to", F.when(F.col("refers_to") != F.col(key), F.col("refers_to")))
 
 
 def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write ``pages`` (record_id, uri, payload, refers_to) as one archive file per partition.
+    """Write ``pages`` (record_id, uri, payload, refers_to) as gzip files of 20,000 records at most.
 
-    A NULL payload counts as empty.
+    Such a file is read by one task, in a stream.  A NULL payload counts as empty.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +117,8 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
 
     rows = pages.select("record_id", "uri", F.col("payload").cast("binary").alias("payload"), "refers_to")
     (rows.mapInArrow(lines, "value binary").select(F.col("value").cast("string"))
-     .write.mode("overwrite").option("lineSep", RECORD_END).text(path))
+     .write.mode("overwrite").option("lineSep", RECORD_END)
+     .option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 def _header(head: Column, name: str) -> Column:
