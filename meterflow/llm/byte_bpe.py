@@ -10,23 +10,22 @@ that built them, which is read off the two tokens' edges.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from meterflow.llm import tokens
 
 # How text is cut before merging: contractions, letters, digits, other signs, white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEIGHBOURS = regex.compile(r"\s\s")
 NEVER = 1 << 40
-KNOWN_CHARS = 4_000_000
-KNOWN_PAIRS = 1_000_000
-PORTION_CHARS = 2_000_000
+KNOWN_BYTES = 60_000_000
+KNOWN_PAIRS = 300_000
+ENTRY_BYTES = 180  # a text, its ids and their place in a dictionary, beside their content
 
 
 def read_ranks(path: str) -> bytes:
@@ -35,13 +34,34 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def token_ids(ranks: bytes) -> dict[bytes, int]:
+    """The id of every token in a rank file."""
+    pairs = (line.split() for line in ranks.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+class TokenBytes:
+    """All tokens in one buffer, so that many ids are looked up at once."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        tokens = dict(zip(ids.values(), ids))
+        tokens = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array(list(map(len, tokens)))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self.starts[ids] - (ends - lengths), lengths)
+        return self.bytes[shift + np.arange(len(shift))].tobytes()
+
+
 class Vocabulary:
-    """Ranks, tokens and, per token, which smaller tokens stand at its edges until which merge."""
+    """Ranks and, per token, which smaller tokens stand at its edges until which merge."""
 
     def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines() if line.strip())
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.ids = token_ids(ranks)
         if any(bytes([byte]) not in self.ids for byte in range(256)):
             raise ValueError("the vocabulary lacks some single bytes")
         self.left: dict[int, list[tuple[bytes, int]]] = {}
@@ -137,6 +157,7 @@ class Encoder:
 
     def __init__(self, ranks: bytes):
         self.vocabulary = Vocabulary(ranks)
+        self.decode = TokenBytes(self.vocabulary.ids).decode
         self.known: dict[str, bytes] = {}  # packed 32-bit ids
         self.held = 0
 
@@ -149,7 +170,7 @@ class Encoder:
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
 
     def learn(self, parts: set[str]) -> None:
-        if self.held > KNOWN_CHARS:
+        if self.held > KNOWN_BYTES:
             self.known.clear()
             self.held = 0
         new = {part: [piece.encode("utf-8") for piece in PIECES.findall(part)]
@@ -164,46 +185,18 @@ class Encoder:
                 prefixes.replace(shared, len(prefixes.data), piece[shared:])
             packed[piece] = np.array(prefixes.tokens() if whole is None else [whole], np.int32).tobytes()
         for part, pieces in new.items():
-            self.known[part] = b"".join(map(packed.__getitem__, pieces))
-            self.held += len(part)
+            ids = self.known[part] = b"".join(map(packed.__getitem__, pieces))
+            self.held += len(part) + len(ids) + ENTRY_BYTES
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for NULL and empty text."""
         parts = list(map(self.cut, texts))
         distinct = set().union(*parts)
-        if self.held > KNOWN_CHARS or not distinct <= self.known.keys():
+        if self.held > KNOWN_BYTES or not distinct <= self.known.keys():
             self.learn(distinct)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.int32) for x in parts]
 
 
-def in_portions(texts: pa.Array) -> Iterator[list[str | None]]:
-    """``texts`` in lists of about a million characters, or of one text that is longer."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text.as_py())
-        size += len(portion[-1] or "")
-        if size >= PORTION_CHARS:
-            yield portion
-            portion, size = [], 0
-    yield portion
-
-
-class Decoder:
-    """All tokens in one buffer, so that many ids are looked up at once."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        tokens = [vocabulary.tokens.get(rank, b"") for rank in range(max(vocabulary.tokens) + 1)]
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.lengths = np.array(list(map(len, tokens)))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self.starts[ids] - (ends - lengths), lengths)
-        return self.bytes[shift + np.arange(len(shift))].tobytes()
-
-
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> Encoder:
     """One per Python worker, kept from task to task."""
@@ -211,33 +204,20 @@ def _encoder(ranks: bytes) -> Encoder:
 
 
 @lru_cache(maxsize=2)
-def _decoder(ranks: bytes) -> Decoder:
-    return Decoder(_encoder(ranks).vocabulary)
+def _token_bytes(ranks: bytes) -> TokenBytes:
+    return TokenBytes(token_ids(ranks))
 
 
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of each text, special tokens read as plain text; none for NULL and empty text."""
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(ranks)
-        for batch in batches:
-            found = [ids for texts in in_portions(batch) for ids in encoder.encode(texts)]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.concatenate(found) if found else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-
-    return token_ids(text)
+    return tokens.encode(text, lambda: _encoder(ranks))
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that each list of token ids stands for; NULL for a NULL list."""
+    return tokens.decode(ids, lambda: _token_bytes(ranks))
 
-    @F.arrow_udf("binary")
-    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _decoder(ranks)
-        for batch in batches:
-            yield pa.array([None if row.values is None else decoder.decode(row.values.to_numpy())
-                            for row in batch], pa.binary())
 
-    return token_bytes(ids)
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """``ids`` of each text and the bytes ``decoded`` from them."""
+    return tokens.encode_and_decode(text, lambda: _encoder(ranks))

@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, pii, quality, secrets, substring_dedup, warc
+from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, pii, piece_bpe, quality, secrets, substring_dedup, warc
 from meterflow.llm.text import ids_are_unique
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+MODEL_FILE = "piece_bpe_32k.model"
 
 
 def listed(spans: str | Column) -> Column:
@@ -46,17 +47,31 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
                         F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def _token_digests(docs: DataFrame, coded: Column) -> DataFrame:
+    found = docs.select("doc_id", coded.alias("t"))
+    return found.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("t.decoded", 256).alias("decoded_sha256"))
+
+
 def byte_pair_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """Encode every document, decode it again, and give digests of both.
+    """Encode every document by byte-level BPE, decode it again, and give digests of both.
 
     ``tokenizers`` is the folder of the rank file, by default the one in ``TOKENIZER_DIR``.
     """
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
     docs = read_table(spark, tables, "documents", ["doc_id", "text"])
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return _token_digests(docs, byte_bpe.encode_and_decode(F.col("text"), ranks))
+
+
+def sentence_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document by a SentencePiece model, decode it again, and give digests of both.
+
+    ``tokenizers`` is the folder of the model, by default the one in ``TOKENIZER_DIR``.
+    """
+    model = piece_bpe.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return _token_digests(docs, piece_bpe.encode_and_decode(F.col("text"), model))
 
 
 def page_archive(spark: SparkSession, tables: str) -> DataFrame:
