@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column
 
 from meterflow.llm import tokens
-from meterflow.llm.hashing import Ranges, mixed
+from meterflow.llm.hashing import Ranges, mixed, spread
 
 SPACE = "▁"  # stands for a space in pieces
 UNLISTED = 1 << 24  # symbols from here on are characters that are no piece
@@ -35,12 +35,6 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of all ranges (start, length), one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def _window_least(keys: np.ndarray, reach: int) -> np.ndarray:
     """The least key among each one's ``reach`` neighbours on both sides and itself."""
     least, width = np.concatenate([np.full(reach, NEVER), keys, np.full(reach, NEVER)]), 1
@@ -203,7 +197,7 @@ class Pieces:
         ids, counts = [self.ids], []
         for group, is_far in ((order[:len(order) - far.sum()], False), (order[len(order) - far.sum():], True)):
             if len(group):
-                symbols = self.symbols[points[_spread(start[group], length[group])]]
+                symbols = self.symbols[points[spread(start[group], length[group])]]
                 found, n = self._tokens(*self._merged(symbols, length[group], is_far))
                 ids.append(found.astype(np.int32))
                 counts.append(n)
@@ -241,7 +235,7 @@ class Pieces:
             self._learn(words[new], points, start[sample[new]], length[sample[new]])
         at = np.searchsorted(self.words, words)[same]
         counts = self.counts[at]
-        flat = self.ids[_spread(self.begins[at], counts)]
+        flat = self.ids[spread(self.begins[at], counts)]
         before = np.append(0, np.cumsum(counts))
         cuts = before[np.searchsorted(start, np.append(0, ends))]
         return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -259,11 +253,11 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of ``ids`` in UTF-8; broken sequences give one replacement character a byte."""
-        lengths = self.lengths[ids]
-        data = self.buffer[_spread(self.starts[ids], lengths)].tobytes()
-        if next((k for k in ids if self.lengths[k]), None) in self.spaced:
-            data = data[1:]
-        return data.decode(errors="one mark a byte").encode()
+        parts = np.split(ids, np.flatnonzero(self.lengths[ids] == 0))  # control pieces also end a byte sequence
+        lengths = [self.lengths[part] for part in parts]
+        data = [self.buffer[spread(self.starts[part], n)].tobytes() for part, n in zip(parts, lengths)]
+        text = b"".join(part.decode(errors="one mark a byte").encode() for part in data)
+        return text[1:] if next((k for k in ids if self.lengths[k]), None) in self.spaced else text
 
 
 codecs.register_error("one mark a byte", lambda error: ("\ufffd", error.start + 1))
