@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm import byte_bpe, decontamination, jaccard_join, language, pii, piece_bpe, quality, secrets, substring_dedup, warc
+from meterflow.llm import (byte_bpe, decontamination, jaccard_join, language, pii, piece_bpe, quality, secrets,
+                           substring_dedup, vector_codes, warc)
 from meterflow.llm.text import ids_are_unique
+from meterflow.operators.lookup import lookup
 from meterflow.session import work_path
 from meterflow.sources.tables import read_table
 
@@ -74,6 +76,17 @@ def sentence_pieces(spark: SparkSession, tables: str, tokenizers: str | None = N
     return _token_digests(docs, piece_bpe.encode_and_decode(F.col("text"), model))
 
 
+def vector_compression(spark: SparkSession, tables: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, with its error and that of all with the same label."""
+    found = vector_codes.compressed(read_table(spark, tables, "embeddings", ["vec_id", "embedding", "label"]))
+    path = work_path(spark, "vector-codes")
+    found.rows.write.parquet(path)
+    rows = spark.read.schema(found.rows.schema).parquet(path)
+    errors = lookup(rows.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error")))
+    return rows.join(errors, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
 def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archive every page below ``spark.checkpoint.dir``, read the archive and describe each record.
 
