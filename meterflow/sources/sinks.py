@@ -1,39 +1,32 @@
-"""Idempotent table writers for Parquet folders (no transactional table format needed).
+"""Idempotent table writers for Parquet folders; ``snapshots`` has the key-based merge.
 
 * ``append_batch``   one sub-folder per micro-batch id, overwritten on replay
-* ``upsert``         key-based merge; rewrites only the hash buckets a batch touches
 * ``replace``        a new complete version per run; readers pick the newest finished one
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-SCHEMA = "_schema"  # an empty copy of the table; readers skip names that start with "_"
-DEFAULT_BUCKETS = 64
-
 # Keeps padding in ids and all six decimals of times.
 EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
              "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
 
 
@@ -50,54 +43,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
-def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def upsert(spark: SparkSession, path: str, rows: DataFrame, key: list[str], bucket_key: str = "meter_id",
-           buckets: int = DEFAULT_BUCKETS, stamp: str | None = "updated_at",
-           run_time: dt.datetime | None = None) -> None:
-    """Merge ``rows`` into the table at ``path``: the new row wins on ``key``, others stay.
-
-    The table is partitioned by a hash bucket of ``bucket_key``.  Only the
-    buckets present in ``rows`` are read, merged, cut from their lineage with
-    ``checkpoint()`` and written back with dynamic partition overwrite, so a
-    batch costs the size of the buckets it touches, not of the table.
-    ``key`` matching is null-safe.
-    """
-    new = rows
-    if stamp:
-        ts = F.lit(run_time) if run_time is not None else F.current_timestamp()
-        new = new.withColumn(stamp, ts.cast("timestamp"))
-    new = new.withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    if _has_buckets(spark, path):
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        cond = [old[k].eqNullSafe(new[k]) for k in key]
-        kept = old.join(new.select(*key), cond, "left_anti")
-        merged = kept.unionByName(new, allowMissingColumns=True)
-    else:
-        merged = new
-    merged = merged.checkpoint(eager=True)
-    if not exists(spark, f"{path}/{SCHEMA}"):
-        merged.limit(0).write.mode("overwrite").parquet(f"{path}/{SCHEMA}")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(path))
-
-
-def _has_buckets(spark: SparkSession, path: str) -> bool:
-    """Whether any row was ever written; a batch without rows leaves no bucket."""
-    p, fs = _fs(spark, f"{path}/{BUCKET}=*")
-    return bool(fs.globStatus(p))
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table; without rows, but with its columns, if all batches so far were empty."""
-    return spark.read.parquet(path if _has_buckets(spark, path) else f"{path}/{SCHEMA}").drop(BUCKET)
-
-
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    p, fs = _fs(spark, root)
+    p, fs = file_system(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm

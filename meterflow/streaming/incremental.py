@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.times import utc_day
+from meterflow.functions.values import is_finite
 from meterflow.operators import cleaning, curves, pivot, summaries
 from meterflow.operators import ingest as ingest_ops
-from meterflow.sources import sinks
+from meterflow.operators.lookup import lookup
+from meterflow.sources import sinks, snapshots
 from meterflow.streaming.ingest import measure_rejects, throttle_stream
 from meterflow.schemas import WIDE_MEASURES
 
@@ -34,9 +37,9 @@ def _touched_history(spark: SparkSession, log_path: str, batch: DataFrame, key:
 def refresh_meters(spark: SparkSession, clean: DataFrame, meters: DataFrame, stats_path: str, hist_path: str,
                    curve_root: str, version: int, bins: int = 100) -> None:
     """Recompute statistics, histograms and curve rows of the meters in ``clean`` and merge them."""
-    sinks.upsert(spark, stats_path, summaries.meter_stats(clean), ["meter_id"])
+    snapshots.upsert(spark, stats_path, summaries.meter_stats(clean), ["meter_id"])
     hist = summaries.flow_histogram(clean, bins=bins)
-    sinks.upsert(spark, hist_path, hist, ["meter_id", "window_start", "window_end", "bin_index"])
+    snapshots.upsert(spark, hist_path, hist, ["meter_id", "window_start", "window_end", "bin_index"])
     fresh = curves.duration_curve(clean, meters)
     old = sinks.read_current(spark, curve_root, before=version)
     if old is not None:
@@ -66,29 +69,46 @@ def start_incremental_clean(spark: SparkSession, readings_stream: DataFrame, cle
                             processing_time: str | None = None) -> StreamingQuery:
     """Clean wide readings as they arrive; the clean table equals filtering each whole history.
 
-    A batch re-filters the whole logged series of every meter it touches
-    (new rows shift the windows of up to 24 neighbours on each side, and the
-    windows of those read 24 more), upserts the rows into the clean table and
-    then advances the clean job's cursor to the newest reading time seen.
+    The readings seen so far are kept by day, with an index of finite readings per meter and day.  It
+    tells which days lie within the windows that a batch changes; only those are read, filtered and
+    merged into the clean table, which is divided by ``ts``.  Then the clean job's cursor moves to the
+    newest reading time seen.
     """
     cols = ["meter_id", "ts", "instant_flow_rate_2"]
+    readings_path, index_path = f"{work}/readings", f"{work}/finite_readings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch.select(*cols), f"{work}/readings_log", batch_id)
-        history = _touched_history(spark, f"{work}/readings_log", batch).dropDuplicates(["meter_id", "ts"])
-        sinks.upsert(spark, clean_path, cleaning.clean_measurements(history), ["meter_id", "ts"])
-        old = sinks.read_current(spark, cursor_path, before=batch_id + 1)
-        seen = batch.select(F.unix_millis("ts").alias("v"))
-        if old is not None:
-            seen = seen.unionByName(old.select(F.col("last_timestamp_ms").alias("v")))
-        nxt = seen.agg(F.coalesce(F.max("v"), F.lit(0)).cast("long").alias("last_timestamp_ms")).select(
-            F.lit(pivot.CLEAN_JOB).alias("job_name"), "last_timestamp_ms", F.current_timestamp().alias("updated_at"))
-        sinks.replace(spark, cursor_path, nxt, batch_id + 1)
+        if batch.isEmpty():
+            return
+        rows = batch.select(*cols).where("meter_id is not null and ts is not null").dropDuplicates(["meter_id", "ts"])
+        snapshots.upsert(spark, readings_path, rows, ["meter_id", "ts"], by="ts", stamp=None)
+        changed = lookup(rows.select("meter_id", utc_day("ts").alias("day")).distinct())
+        stored = snapshots.read(spark, readings_path, like=changed.select(F.col("day").alias("ts")))
+        counts = (stored.withColumn("day", utc_day("ts")).join(changed, ["meter_id", "day"], "left_semi")
+                  .groupBy("meter_id", "day").agg(F.count_if(is_finite("instant_flow_rate_2")).alias("n_finite")))
+        snapshots.upsert(spark, index_path, counts, ["meter_id", "day"], stamp=None)
+        index = snapshots.read(spark, index_path, like=changed).join(changed.select("meter_id").distinct(), "meter_id", "left_semi")
+        marked = index.join(changed.withColumn("changed", F.lit(True)), ["meter_id", "day"], "left").na.fill(False, ["changed"])
+        days = lookup(cleaning.affected_days(marked))
+        near = snapshots.read(spark, readings_path, like=days.select(F.col("day").alias("ts")))
+        snapshots.upsert(spark, clean_path, cleaning.clean_days(near, days), ["meter_id", "ts"], by="ts")
+        _advance_cursor(spark, cursor_path, rows, batch_id)
 
     w = readings_stream.select(*cols).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 
+def _advance_cursor(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -> None:
+    """Store the newest time cleaned so far; it never moves back."""
+    old = sinks.read_current(spark, path, before=batch_id + 1)
+    seen = rows.select(F.unix_millis("ts").alias("v"))
+    if old is not None:
+        seen = seen.unionByName(old.select(F.col("last_timestamp_ms").alias("v")))
+    newest = seen.agg(F.coalesce(F.max("v"), F.lit(0)).cast("long").alias("last_timestamp_ms")).select(
+        F.lit(pivot.CLEAN_JOB).alias("job_name"), "last_timestamp_ms", F.current_timestamp().alias("updated_at"))
+    sinks.replace(spark, path, newest, batch_id + 1)
+
+
 def start_incremental_pivot(spark: SparkSession, raw_stream: DataFrame, stored_keys: DataFrame, inserted_path: str,
                             work: str, checkpoint: str, available_now: bool = True,
                             processing_time: str | None = None, cursor_ms: int = 0) -> StreamingQuery:
@@ -110,7 +130,7 @@ def start_incremental_pivot(spark: SparkSession, raw_stream: DataFrame, stored_k
         rows = logged.join(msgs, ["meter_id", "parent_timestamp_ms"], "left_semi")
         new = pivot.pivot_measures(rows).join(keys, ["meter_id", "ts"], "left_anti")
         new = new.withColumn("created_at", F.current_timestamp())
-        sinks.upsert(spark, inserted_path, new, ["meter_id", "ts"])
+        snapshots.upsert(spark, inserted_path, new, ["meter_id", "ts"])
 
     w = pivot.since_cursor(raw_stream, cursor_ms).select(*cols).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
@@ -123,7 +143,7 @@ def start_last_seen(spark: SparkSession, clean_stream: DataFrame, table_path: st
     agg = clean_stream.groupBy("meter_id").agg(F.max("ts").alias("last_ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(spark, table_path, batch, ["meter_id"], stamp=None)
+        snapshots.upsert(spark, table_path, batch, ["meter_id"], stamp=None)
 
     w = agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
@@ -149,13 +169,13 @@ def start_live_chain(spark: SparkSession, envelopes: DataFrame, work: str, check
         logged = sinks.read_batches(spark, f"{work}/raw").drop("batch_id")
         msgs = raw.select("meter_id", "parent_timestamp_ms").distinct()
         wide = pivot.pivot_measures(logged.join(msgs, ["meter_id", "parent_timestamp_ms"], "left_semi"))
-        sinks.upsert(spark, f"{work}/wide", wide, ["meter_id", "ts"])
+        snapshots.upsert(spark, f"{work}/wide", wide, ["meter_id", "ts"])
         touched = raw.select("meter_id").distinct()
-        history = sinks.read_upserted(spark, f"{work}/wide").join(touched, "meter_id", "left_semi")
+        history = snapshots.read(spark, f"{work}/wide").join(touched, "meter_id", "left_semi")
         clean = cleaning.clean_measurements(history.select("meter_id", "ts", *WIDE_MEASURES))
-        sinks.upsert(spark, f"{work}/clean", clean, ["meter_id", "ts"])
-        clean_hist = sinks.read_upserted(spark, f"{work}/clean").join(touched, "meter_id", "left_semi")
-        sinks.upsert(spark, f"{work}/stats", summaries.meter_stats(clean_hist), ["meter_id"])
+        snapshots.upsert(spark, f"{work}/clean", clean, ["meter_id", "ts"])
+        clean_hist = snapshots.read(spark, f"{work}/clean").join(touched, "meter_id", "left_semi")
+        snapshots.upsert(spark, f"{work}/stats", summaries.meter_stats(clean_hist), ["meter_id"])
 
     w = accepted.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()

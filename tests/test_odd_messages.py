@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from meterflow.operators import backfill, catalog, hampel, ingest, summaries
-from meterflow.sources import sinks
+from meterflow.sources import sinks, snapshots
 from meterflow.sources.history_csv import read_cleaned_csv
 from meterflow.streaming import incremental
 from meterflow.streaming.sources import parquet_stream, table_stream
@@ -42,16 +42,16 @@ def test_a_table_of_several_files_is_streamed_whole(spark, scratch):
     rows.repartition(3).write.parquet(f"{scratch}/clean_readings.parquet")
     incremental.start_last_seen(spark, table_stream(spark, scratch, "clean_readings"), f"{scratch}/seen",
                                 f"{scratch}/ck").awaitTermination()
-    assert sinks.read_upserted(spark, f"{scratch}/seen").count() == 90
+    assert snapshots.read(spark, f"{scratch}/seen").count() == 90
 
 
 def test_upsert_after_a_batch_without_rows(spark, scratch):
     rows = spark.createDataFrame([("a", 1)], "meter_id string, n int")
     path = f"{scratch}/table"
-    sinks.upsert(spark, path, rows.limit(0), ["meter_id"])
-    assert sinks.read_upserted(spark, path).count() == 0
-    sinks.upsert(spark, path, rows, ["meter_id"])
-    assert [r.n for r in sinks.read_upserted(spark, path).collect()] == [1]
+    snapshots.upsert(spark, path, rows.limit(0), ["meter_id"])
+    assert snapshots.read(spark, path).count() == 0
+    snapshots.upsert(spark, path, rows, ["meter_id"])
+    assert [r.n for r in snapshots.read(spark, path).collect()] == [1]
 
 
 def test_a_message_split_over_two_batches_gives_its_final_mean(spark, scratch):
@@ -65,7 +65,7 @@ def test_a_message_split_over_two_batches_gives_its_final_mean(spark, scratch):
         envelopes(spark, [body(name, value)], start=k).coalesce(1).write.parquet(f"{scratch}/src/part={k}")
         stream = parquet_stream(spark, f"{scratch}/src", envelopes(spark, []).schema)
         incremental.start_live_chain(spark, stream, scratch, f"{scratch}/ck").awaitTermination()
-    assert [r.avg_all_time for r in sinks.read_upserted(spark, f"{scratch}/stats").collect()] == [8.0]
+    assert [r.avg_all_time for r in snapshots.read(spark, f"{scratch}/stats").collect()] == [8.0]
 
 
 def test_csv_files_keep_padding_and_microseconds(spark, scratch):
