@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEPT_VERSIONS = 5
+_made: dict[str, list[int]] = {}  # versions that this process wrote, per table
+
 # Keeps padding in ids and all six decimals of times.
 EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
              "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -58,10 +61,16 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 def replace(spark: SparkSession, root: str, df: DataFrame, version: int | None = None) -> int:
     """Write ``df`` as a new complete version; readers never see a partial table
-    because a version counts only once its ``_SUCCESS`` marker exists."""
+    because a version counts only once its ``_SUCCESS`` marker exists.  Of the versions that this
+    process made, the newest ``KEPT_VERSIONS`` stay."""
     done = _versions(spark, root)
     v = version if version is not None else (done[-1] + 1 if done else 1)
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={v}")
+    made = _made.setdefault(root, [])
+    made.append(v)
+    while len(made) > KEPT_VERSIONS:
+        folder, fs = file_system(spark, f"{root.rstrip('/')}/v={made.pop(0)}")
+        fs.delete(folder, True)
     return v
 
 

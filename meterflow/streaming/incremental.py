@@ -20,7 +20,7 @@ from meterflow.operators import cleaning, curves, pivot, summaries
 from meterflow.operators import ingest as ingest_ops
 from meterflow.operators.lookup import lookup
 from meterflow.sources import sinks, snapshots
-from meterflow.streaming.ingest import measure_rejects, throttle_stream
+from meterflow.streaming.ingest import parsed_and_accepted
 from meterflow.schemas import WIDE_MEASURES
 
 
@@ -160,12 +160,11 @@ def start_live_chain(spark: SparkSession, envelopes: DataFrame, work: str, check
     Each write is keyed or batch-id addressed, and the stream offsets are
     committed only after the handler returns.
     """
-    accepted = throttle_stream(ingest_ops.device_blocks(ingest_ops.parse_messages(envelopes)), min_gap_s)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = ingest_ops.measures(batch)
+        _, accepted = parsed_and_accepted(batch, f"{work}/last_accepted", batch_id, min_gap_s)
+        raw = ingest_ops.measures(accepted)
         sinks.append_batch(raw, f"{work}/raw", batch_id)
-        sinks.append_batch(measure_rejects(batch), f"{work}/quarantine", batch_id)
+        sinks.append_batch(ingest_ops.measure_rejects(accepted), f"{work}/quarantine", batch_id)
         logged = sinks.read_batches(spark, f"{work}/raw").drop("batch_id")
         msgs = raw.select("meter_id", "parent_timestamp_ms").distinct()
         wide = pivot.pivot_measures(logged.join(msgs, ["meter_id", "parent_timestamp_ms"], "left_semi"))
@@ -177,7 +176,7 @@ def start_live_chain(spark: SparkSession, envelopes: DataFrame, work: str, check
         clean_hist = snapshots.read(spark, f"{work}/clean").join(touched, "meter_id", "left_semi")
         snapshots.upsert(spark, f"{work}/stats", summaries.meter_stats(clean_hist), ["meter_id"])
 
-    w = accepted.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    w = envelopes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
 
 

@@ -21,7 +21,7 @@ def envelopes(spark, bodies, start=0):
 
 def test_only_whole_json_objects_are_messages(spark):
     good = '{"timestamp":1,"timestampMsec":1000,"group_name":"{g","values":{"m":{"x":{"raw_data":1}}}}'
-    bad = [good.replace('"', "'"), good + " x", good + good, good + "," + good, good + "] x", "[1]", "5", "", None]
+    bad = [good.replace('"', "'"), good + " x", good + good, good + "," + good, good + "] x", good + ",2] x", good + ',"2"]', "[1]", "5", "", None]
     found = ingest.parse_messages(envelopes(spark, [good, *bad])).orderBy("event_seq").collect()
     assert [r.is_json for r in found] == [True] + [False] * len(bad)
     assert found[0].group_name == "{g" and found[0].values_ok
