@@ -82,7 +82,12 @@ def flow_histogram(clean: DataFrame, bins: int = 100, hours: int = 0,
     vals = clean.where(is_finite("flow_ls_smoothed")).select("meter_id", "ts", F.col("flow_ls_smoothed").alias("v"))
     if end is not None:
         vals = vals.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-    return _binned(vals, ["meter_id"], bins, include_max).select(
+    return histogram_table(_binned(vals, ["meter_id"], bins, include_max), start, end)
+
+
+def histogram_table(binned: DataFrame, start: dt.datetime = EPOCH, end: dt.datetime | None = None) -> DataFrame:
+    """``binned`` with the window that it was counted over."""
+    return binned.select(
         "meter_id", F.lit(start).cast("timestamp").alias("window_start"), F.lit(end).cast("timestamp").alias("window_end"),
         "bin_index", "range_start", "range_end", "count")
 
@@ -90,14 +95,22 @@ def flow_histogram(clean: DataFrame, bins: int = 100, hours: int = 0,
 def _binned(vals: DataFrame, key: list[str], bins: int, include_max: bool = False) -> DataFrame:
     """All ``bins`` bins of the values ``v`` of each ``key``, as ``flow_histogram`` defines them."""
     bounds = lookup(vals.groupBy(*key).agg(F.min("v").alias("lo"), F.max("v").alias("hi")))
-    lo, hi, v = F.col("lo"), F.col("hi"), F.col("v")
-    bucket = (F.when(hi == lo, F.lit(1))
-               .when(v == hi, F.lit(bins if include_max else bins + 1))
-               .otherwise(F.floor(F.lit(bins) * (v - lo) / (hi - lo)) + 1)).cast("int")
     counts = (vals.join(bounds, key)
-                  .select(*key, bucket.alias("bin_index"))
-                  .where(F.col("bin_index") <= bins)
+                  .select(*key, bin_of(F.col("v"), F.col("lo"), F.col("hi"), bins, include_max).alias("bin_index"))
                   .groupBy(*key, "bin_index").agg(F.count(F.lit(1)).alias("count")))
+    return dense_bins(bounds, counts, key, bins)
+
+
+def bin_of(v: Column, lo: Column, hi: Column, bins: int, include_max: bool = False) -> Column:
+    """The number of the bin that holds ``v``; ``bins + 1`` for the greatest value unless ``include_max``."""
+    return (F.when(hi == lo, F.lit(1))
+             .when(v == hi, F.lit(bins if include_max else bins + 1))
+             .otherwise(F.floor(F.lit(bins) * (v - lo) / (hi - lo)) + 1)).cast("int")
+
+
+def dense_bins(bounds: DataFrame, counts: DataFrame, key: list[str], bins: int) -> DataFrame:
+    """Every bin from 1 to ``bins`` between ``lo`` and ``hi`` of each row in ``bounds``, with its count or 0."""
+    lo, hi = F.col("lo"), F.col("hi")
     width = (hi - lo) / F.lit(bins)
     dense = bounds.select(*key, "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin_index"))
     i = F.col("bin_index")

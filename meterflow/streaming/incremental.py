@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import utc_day
 from meterflow.functions.values import is_finite
-from meterflow.operators import cleaning, curves, pivot, summaries
+from meterflow.operators import cleaning, curves, day_figures, pivot, summaries
 from meterflow.operators import ingest as ingest_ops
 from meterflow.operators.lookup import lookup
 from meterflow.sources import sinks, snapshots
@@ -29,36 +29,66 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
         processingTime=processing_time or "20 seconds")
 
 
-def _touched_history(spark: SparkSession, log_path: str, batch: DataFrame, key: str = "meter_id") -> DataFrame:
-    logged = sinks.read_batches(spark, log_path).drop("batch_id")
-    return logged.join(batch.select(key).distinct(), key, "left_semi")
+def refresh_days(spark: SparkSession, work: str, rows: DataFrame, bins: int) -> tuple[DataFrame, DataFrame]:
+    """Store new clean rows and count their days again.
 
-
-def refresh_meters(spark: SparkSession, clean: DataFrame, meters: DataFrame, stats_path: str, hist_path: str,
-                   curve_root: str, version: int, bins: int = 100) -> None:
-    """Recompute statistics, histograms and curve rows of the meters in ``clean`` and merge them."""
-    snapshots.upsert(spark, stats_path, summaries.meter_stats(clean), ["meter_id"])
-    hist = summaries.flow_histogram(clean, bins=bins)
-    snapshots.upsert(spark, hist_path, hist, ["meter_id", "window_start", "window_end", "bin_index"])
-    fresh = curves.duration_curve(clean, meters)
-    old = sinks.read_current(spark, curve_root, before=version)
-    if old is not None:
-        fresh = old.join(clean.select("meter_id").distinct(), "meter_id", "left_anti").unionByName(fresh)
-    sinks.replace(spark, curve_root, fresh, version)
+    Returns the figures of all days of the meters in ``rows``, and (meter_id, day) of the new rows.
+    """
+    clean_path, days_path = f"{work}/clean_log", f"{work}/days"
+    snapshots.upsert(spark, clean_path, rows, ["meter_id", "ts"], by="ts", stamp=None)
+    changed = lookup(rows.select("meter_id", utc_day("ts").alias("day")).distinct())
+    fresh = day_figures.day_figures(_of_days(spark, clean_path, changed))
+    touched = changed.select("meter_id").distinct()
+    if snapshots.current(spark, days_path) is not None:
+        others = snapshots.read(spark, days_path, like=changed).join(touched, "meter_id", "left_semi").join(
+            changed, day_figures.KEY, "left_anti")
+        fresh = others.unionByName(fresh, allowMissingColumns=True)
+    else:
+        fresh = fresh.selectExpr("*", "double(null) as lo", "double(null) as hi", "cast(null as map<int,bigint>) as counts")
+    fresh = ingest_ops.stored(fresh)
+    ranges = lookup(day_figures.flow_ranges(fresh))
+    old = fresh.drop("lo", "hi", "counts").join(ranges, "meter_id", "left")
+    same = fresh.join(ranges, ["meter_id", "lo", "hi"], "left_semi").where("counts is not null").select(*day_figures.KEY, "counts")
+    recount = lookup(fresh.where("n_flow > 0").select(*day_figures.KEY).join(same, day_figures.KEY, "left_anti"))
+    counted = day_figures.day_bins(_of_days(spark, clean_path, recount), ranges, bins).select(*day_figures.KEY, "counts")
+    days = ingest_ops.stored(old.join(same.unionByName(counted), day_figures.KEY, "left"))
+    snapshots.upsert(spark, days_path, days, day_figures.KEY, stamp=None)
+    return days, changed
+
+
+def _of_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """The rows of the table at ``path`` that fall on the (meter_id, day) in ``days``."""
+    near = snapshots.read(spark, path, like=days.select(F.col("day").alias("ts")))
+    return near.withColumn("day", utc_day("ts")).join(days, ["meter_id", "day"], "left_semi").drop("day")
 
 
 def start_incremental_refresh(spark: SparkSession, clean_stream: DataFrame, meters: DataFrame, work: str,
                               checkpoint: str, available_now: bool = True,
-                              processing_time: str | None = None) -> StreamingQuery:
-    """Keep stats, histogram and curve tables current from a stream of clean-table inserts."""
+                              processing_time: str | None = None, bins: int = 100) -> StreamingQuery:
+    """Keep stats, histogram and curve tables current from a stream of clean-table inserts.
+
+    Sums and counts are kept per meter and day.  A batch counts only the days that it touches again,
+    and a meter's other days if the range of its flow has grown.
+    """
     cols = ["meter_id", "ts", "flow_ls_smoothed", "is_outlier"]
     meters = meters.select("meter_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch.select(*cols), f"{work}/clean_log", batch_id)
-        history = _touched_history(spark, f"{work}/clean_log", batch)
-        history = history.dropDuplicates(["meter_id", "ts"])
-        refresh_meters(spark, history, meters, f"{work}/stats", f"{work}/histogram", f"{work}/curve", batch_id + 1)
+        rows = batch.where("meter_id is not null and ts is not null").dropDuplicates(["meter_id", "ts"])
+        if rows.isEmpty():
+            return
+        days, changed = refresh_days(spark, work, rows, bins)
+        starts = lookup(day_figures.window_starts(days))
+        stats = day_figures.meter_stats(days, _of_days(spark, f"{work}/clean_log", starts))
+        snapshots.upsert(spark, f"{work}/stats", stats.where("total_measurements > 0"), ["meter_id"])
+        binned = summaries.dense_bins(day_figures.flow_ranges(days), day_figures.bin_counts(days), ["meter_id"], bins)
+        snapshots.upsert(spark, f"{work}/histogram", summaries.histogram_table(binned),
+                         ["meter_id", "window_start", "window_end", "bin_index"])
+        curve = curves.rank_days(day_figures.daily_means(days).join(meters, "meter_id", "left_semi"))
+        old = sinks.read_current(spark, f"{work}/curve", before=batch_id + 1)
+        if old is not None:
+            curve = old.join(changed.select("meter_id").distinct(), "meter_id", "left_anti").unionByName(curve)
+        sinks.replace(spark, f"{work}/curve", curve, batch_id + 1)
 
     w = clean_stream.select(*cols).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
