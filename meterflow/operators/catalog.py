@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import elapsed_hours, micros
+from meterflow.functions.values import is_finite
 from meterflow.operators import curves, summaries
+from meterflow.operators.lookup import lookup
 from meterflow.schemas import HOUR_US
 
 STATUSES = ["green", "orange", "red", "gray"]
@@ -86,16 +88,24 @@ def fleet_status_summary(spark: SparkSession, meters: DataFrame, clean: DataFram
 
 
 def meter_detail(meters: DataFrame, clean: DataFrame) -> DataFrame:
-    """Detail figures for every registered or reporting meter."""
-    stats = summaries.meter_stats(clean).select("meter_id", "total_measurements", "avg_24h", "avg_all_time")
-    last = clean.groupBy("meter_id").agg(F.max("ts").alias("_latest"))
-    recent = (clean.select("meter_id", "ts").join(last, "meter_id")
-                   .where(micros(F.col("ts")) >= micros(F.col("_latest")) - F.lit(24 * HOUR_US))
-                   .groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_points_24h")))
+    """Detail figures for every registered or reporting meter.
+
+    The readings are read twice: for each meter's last times, and for all figures together.
+    """
+    rows = clean.select("meter_id", "ts", F.when(
+        is_finite("flow_ls_smoothed") & ~F.coalesce("is_outlier", F.lit(False)), F.col("flow_ls_smoothed")).alias("flow"))
+    valid = F.col("flow").isNotNull()
+    last = lookup(rows.groupBy("meter_id").agg(
+        F.max(micros("ts")).alias("_latest"), F.max(F.when(valid, micros("ts"))).alias("_last")))
+    day = F.lit(24 * HOUR_US)
+    figures = rows.join(last, "meter_id").groupBy("meter_id").agg(
+        F.nullif(F.count("flow"), F.lit(0)).alias("total_measurements"),
+        F.avg(F.when(micros("ts") >= F.col("_last") - day, F.col("flow"))).alias("avg_24h"),
+        F.avg("flow").alias("avg_all_time"), F.count_if(micros("ts") >= F.col("_latest") - day).alias("n_points_24h"))
     ids = meters.select("meter_id").unionByName(last.select("meter_id")).distinct()
     name = F.coalesce(F.col("name"), F.lit(UNKNOWN_METER_NAME))
     reg = meters.select("meter_id", "name", "location", "is_active")
-    return (ids.join(reg, "meter_id", "left").join(stats, "meter_id", "left").join(recent, "meter_id", "left")
+    return (ids.join(reg, "meter_id", "left").join(figures, "meter_id", "left")
                .select("meter_id", name.alias("name"), F.concat(F.lit(TITLE_PREFIX), name).alias("title"),
                        "location", "is_active", "total_measurements", "avg_24h", "avg_all_time",
                        F.coalesce("n_points_24h", F.lit(0)).cast("long").alias("n_points_24h")))

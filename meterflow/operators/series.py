@@ -24,14 +24,19 @@ def _nan_null(c: str):
 
 
 def range_slice(clean: DataFrame, key: str = "24h") -> DataFrame:
-    """Rows within the range's span before each meter's own last reading (bounds included)."""
+    """Rows within the range's span before each meter's own last reading (bounds included).
+
+    No row before the span of the meter silent for longest is needed; that time filters the scan.
+    """
     spec = range_spec(key)
     cols = ["meter_id", "ts", "flow_ls_raw", F.col("flow_ls_smoothed"), "is_outlier"]
     if spec.span_us is None:
         d = clean
     else:
         last = lookup(clean.groupBy("meter_id").agg(F.max("ts").alias("_last")))
-        d = (clean.join(last, "meter_id")
+        oldest = last.agg(F.min(micros("_last"))).first()[0]
+        recent = clean if oldest is None else clean.where(F.col("ts") >= F.timestamp_micros(F.lit(oldest - spec.span_us)))
+        d = (recent.join(last, "meter_id")
                   .where(micros(F.col("ts")) >= micros(F.col("_last")) - F.lit(spec.span_us)))
     return d.select(*cols[:3], _nan_null("flow_ls_smoothed").alias("flow_ls_smoothed"), "is_outlier")
 

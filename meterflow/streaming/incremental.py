@@ -20,6 +20,7 @@ from meterflow.operators import cleaning, curves, day_figures, pivot, summaries
 from meterflow.operators import ingest as ingest_ops
 from meterflow.operators.lookup import lookup
 from meterflow.sources import sinks, snapshots
+from meterflow.sources.tables import stored
 from meterflow.streaming.ingest import parsed_and_accepted
 from meterflow.schemas import WIDE_MEASURES
 
@@ -45,13 +46,13 @@ def refresh_days(spark: SparkSession, work: str, rows: DataFrame, bins: int) ->
         fresh = others.unionByName(fresh, allowMissingColumns=True)
     else:
         fresh = fresh.selectExpr("*", "double(null) as lo", "double(null) as hi", "cast(null as map<int,bigint>) as counts")
-    fresh = ingest_ops.stored(fresh)
+    fresh = stored(fresh)
     ranges = lookup(day_figures.flow_ranges(fresh))
     old = fresh.drop("lo", "hi", "counts").join(ranges, "meter_id", "left")
     same = fresh.join(ranges, ["meter_id", "lo", "hi"], "left_semi").where("counts is not null").select(*day_figures.KEY, "counts")
     recount = lookup(fresh.where("n_flow > 0").select(*day_figures.KEY).join(same, day_figures.KEY, "left_anti"))
     counted = day_figures.day_bins(_of_days(spark, clean_path, recount), ranges, bins).select(*day_figures.KEY, "counts")
-    days = ingest_ops.stored(old.join(same.unionByName(counted), day_figures.KEY, "left"))
+    days = stored(old.join(same.unionByName(counted), day_figures.KEY, "left"))
     snapshots.upsert(spark, days_path, days, day_figures.KEY, stamp=None)
     return days, changed
 

@@ -41,6 +41,10 @@ def test_cursor_filter_reaches_the_scan(spark, sf01):
     assert "GreaterThan(parent_timestamp_ms," in plan
 
 
+def test_range_bound_reaches_the_scan(spark, sf01):
+    assert "GreaterThanOrEqual(ts," in plan_of(series.range_slice(spark, sf01))
+
+
 def test_rolling_window_is_partitioned_by_meter_and_block(spark, sf01):
     plan = plan_of(cleaning.clean_measurements(spark, sf01))
     assert "_hblk" in plan and "hashpartitioning(meter_id" in plan
