@@ -10,6 +10,7 @@ them, as hyphened words look the same.  An allow-list keeps placeholders and the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,25 +50,39 @@ CLASSES = (
     CharacterClass((r"^[A-Z0-9]+$", r"[0-9][A-Z]+[0-9]"), 3.4),
 )
 
+
+POWERS = [1 << k for k in range(31)]
+BLOCK_CHARS = 1000
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Each of ``values`` together with all before it, by ``add``, which must accept NULL on the right.
+
+    Each step doubles how many values are taken together, so the work is n log n.
+    """
+    def over(given: Column) -> Column:
+        steps = F.filter(F.array(*map(F.lit, POWERS)), lambda step: step < F.size(given))
+        return F.aggregate(steps, given, lambda sums, step: F.transform(
+            sums, lambda value, k: add(value, F.get(sums, k - step))))
+
+    return let(values, over)
+
+
 def _located(text: Column, pattern: str, kind: str, rank: int) -> Column:
     """Every match as (start, rank, kind, end, value), in order, by adding up what lies between."""
-    start = F.struct(F.lit(0).alias("at"), F.expr(
-        "cast(array() as array<struct<start:int,rank:int,kind:string,end:int,value:string>>)").alias("found"))
-
-    def walk(gaps: Column, hits: Column) -> Column:
-        def step(state: Column, pair: Column) -> Column:
-            begin = state["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["hit"])
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-                begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                end.alias("end"), pair["hit"].alias("value")))).alias("found"))
+    none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,value:string>>)")
+    pairs = F.filter(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                                lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit"))),
+                     lambda pair: pair["hit"].isNotNull())
 
-        pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits,
-                           lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-        return F.aggregate(pairs, start, step, lambda state: state["found"])
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: x["gap"] + F.length(x["hit"])),
+                       lambda value, before: value + F.coalesce(before, F.lit(0)))
+        return F.zip_with(found, ends, lambda x, end: F.struct(
+            (end - F.length(x["hit"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            end.alias("end"), x["hit"].alias("value")))
 
-    found = walk(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    return F.when(text.rlike(pattern), found).otherwise(start["found"])
+    return F.when(text.rlike(pattern), let(pairs, placed)).otherwise(none)
 
 
 def entropy(value: Column, window: int = WINDOW) -> Column:
@@ -115,10 +130,26 @@ def _spans(found: Column) -> Column:
     return F.transform(found, lambda x: F.struct(x["start"], x["rank"], x["kind"], x["end"]))
 
 
-def _covered(x: Column, spans: Column) -> Column:
-    """Whether the sorted ``spans`` together hold every character of ``x``."""
-    return F.aggregate(spans, x["start"], lambda at, span: F.when(
-        span["start"] <= at, F.greatest(at, span["end"])).otherwise(at)) >= x["end"]
+def _united(spans: Column, touching: bool) -> Column:
+    """The sorted ``spans`` as (start, end) ranges that do not overlap, nor touch if ``touching`` ones are joined."""
+    def over(given: Column) -> Column:
+        return let(running(F.transform(given, lambda x: x["end"]), F.greatest), lambda ends: let(
+            F.filter(F.transform(given, lambda x, k: F.when(
+                (k == 0) | (x["start"] > F.get(ends, k - 1) if touching else x["start"] >= F.get(ends, k - 1)), k)),
+                lambda k: k.isNotNull()),
+            lambda firsts: F.transform(firsts, lambda first, k: F.struct(
+                F.get(given, first)["start"].alias("start"),
+                F.get(ends, F.coalesce(F.get(firsts, k + 1), F.size(given)) - 1).alias("end")))))
+
+    return let(spans, over)
+
+
+def _covered(x: Column, ranges: Column) -> Column:
+    """Whether one of the sorted ``ranges`` holds every character of ``x``, by halving."""
+    steps = F.filter(F.array(*map(F.lit, reversed(POWERS))), lambda step: step <= F.size(ranges))
+    at = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(
+        F.get(ranges, at + step)["start"] <= x["start"], at + step).otherwise(at))
+    return F.coalesce(F.get(ranges, at)["end"] >= x["end"], F.lit(False))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -136,8 +167,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                         _located(text, HEX, "hex", 2))))
     found = docs.withColumn("base_spans", base).withColumn("spans", F.col("base_spans"))
     for pattern in (CANDIDATE, ONE_CASE):
-        more = F.filter(_located(text, pattern, "entropy", 3),
-                        lambda x: ~_covered(x, F.col("spans")) & looks_random(x["value"]))
+        more = let(_united(F.col("spans"), True), lambda ranges: F.filter(
+            _located(text, pattern, "entropy", 3), lambda x: ~_covered(x, ranges) & looks_random(x["value"])))
         found = found.withColumn("spans", F.sort_array(F.concat("spans", _spans(more))))
     return found
 
@@ -149,17 +180,21 @@ def redacted(docs: DataFrame) -> DataFrame:
     """
     marked = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")))
     text = F.col("text")
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                                   F.lit("[SECRET]"))).otherwise(state["out"]).alias("out"))
+    def without(blocks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            """Characters of the text, read from short blocks, as finding a place in a long text takes long."""
+            numbers = F.sequence(F.floor(start / BLOCK_CHARS).cast("int"), F.floor((end - 1) / BLOCK_CHARS).cast("int"))
+            return F.when(start < end, F.array_join(F.transform(numbers, lambda k: let(
+                F.greatest(start - k * BLOCK_CHARS, F.lit(0)),
+                lambda skipped: F.substring(F.get(blocks, k), skipped + 1, end - k * BLOCK_CHARS - skipped))), "")).otherwise("")
+
+        return let(_united(F.col("spans"), False), lambda ranges: F.concat(
+            F.array_join(F.transform(ranges, lambda x, k: F.concat(
+                piece(F.coalesce(F.get(ranges, k - 1)["end"], F.lit(0)), x["start"]), F.lit("[SECRET]"))), ""),
+            piece(F.element_at(ranges, -1)["end"], F.length(text))))
 
-    clean = F.aggregate(F.col("spans"), begin, step, lambda state: F.concat(
-        state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    clean = let(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)), without)
     marked = marked.withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(text))
     return marked.select(*[F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c)
                            for c in docs.columns])
