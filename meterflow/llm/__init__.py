@@ -1,6 +1,6 @@
 """Preparation of text corpora for language-model training.
 
 Every operator takes and returns DataFrames: quality rules, chat formatting, WARC archives,
-repeated passages, benchmark leaks, language, secrets, personal data, near duplicates and
-byte-level BPE.  ``queries`` applies each of them to a folder of tables.
+repeated passages, periodic runs, benchmark leaks, language, secrets, personal data, near
+duplicates, byte-level BPE, SentencePiece and vector codes.  ``queries`` applies each of them to a folder of tables.
 """
