@@ -140,13 +140,13 @@ def language_guess(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the benchmark items that occur in every document."""
+    """Find the benchmark items that occur in every document, word for word or with words one place off."""
     docs = read_table(spark, tables, "documents", ["doc_id", "text"])
-    found = decontamination.contamination(docs, read_table(spark, tables, "benchmark", ["item_id", "text"]))
+    found = decontamination.contamination(docs, read_table(spark, tables, "benchmark", ["item_id", "text"]), near=1)
     n_hit = decontamination.covered(F.col("hits"))
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-                        (n_hit > 0).alias("contaminated"))
+                        (n_hit > 0).alias("contaminated"), F.array_join("near_ids", ",").alias("near_items"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
