@@ -153,7 +153,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Remove from every document the passages of 50 words and more that earlier documents have."""
     docs = read_table(spark, tables, "documents", ["doc_id", "text"])
     return substring_dedup.without_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.size("factors").cast("long").alias("n_factors"))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
