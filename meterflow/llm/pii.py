@@ -128,8 +128,9 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     start, end = word_bounds(data, at, WORDS)
     row = np.searchsorted(at, start, "right") - 1
     kind = SHAPES[data]
-    changes = np.flatnonzero(np.diff(kind, prepend=0) != 0)
-    changes = np.union1d(changes, start)
+    changed = np.diff(kind, prepend=0) != 0
+    changed[start] = True
+    changes = np.flatnonzero(changed)
     shape = Ranges(kind[changes] * np.uint64(0x9E3779B97F4A7C15)).hashes(
         np.searchsorted(changes, start), np.searchsorted(changes, end))
     digits = np.concatenate([[0], np.cumsum(kind == 1)])
