@@ -5,14 +5,19 @@ Storing that token per prefix gives the encoding by walking back from the end; t
 later only adds entries, and after an edit only the entries from the edit on are computed anew.
 A token may follow another if no merge across their border would have come before the merges
 that built them, which is read off the two tokens' edges.
+
+The distinct pieces of many texts are encoded together, one prefix length after the other.
 """
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
@@ -21,11 +26,11 @@ from meterflow.llm import tokens
 # How text is cut before merging: contractions, letters, digits, other signs, white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-NEIGHBOURS = regex.compile(r"\s\s")
 NEVER = 1 << 40
-KNOWN_BYTES = 60_000_000
 KNOWN_PAIRS = 300_000
-ENTRY_BYTES = 180  # a text, its ids and their place in a dictionary, beside their content
+PAIR_BITS = 20  # 8 MB of pairs that are looked up at once
+FEW = 150  # so few pieces are quicker one by one
+PORTION_CHARS = 3_000_000  # the more texts at once, the more pieces they share
 
 
 def read_ranks(path: str) -> bytes:
@@ -147,54 +152,125 @@ class Prefixes:
         return found[::-1]
 
 
-class Encoder:
-    """Encodes whole texts, and remembers the parts that it has seen.
+class Endings:
+    """All tokens as a tree that is read from their last byte, walked for many places at once."""
+
+    def __init__(self, tokens: TokenBytes):
+        ends = tokens.starts + tokens.lengths
+        node = np.zeros(len(ends), np.int64)
+        edges, token = [], [np.array([-1])]
+        for back in range(1, tokens.lengths.max() + 1):
+            ranks = np.flatnonzero(tokens.lengths >= back)
+            found, child = np.unique(node[ranks] * 256 + tokens.bytes[ends[ranks] - back], return_inverse=True)
+            node[ranks] = child + sum(map(len, token))
+            edges.append(found)
+            token.append(np.full(len(found), -1))
+            whole = tokens.lengths[ranks] == back
+            token[-1][child[whole]] = ranks[whole]
+        self.edges, self.token = np.concatenate(edges), np.concatenate(token)
 
-    A space before another sign always starts a piece, and so does a single line break.  Texts
-    without neighbouring white space are therefore cut there, which is quicker than the pattern.
-    New parts are learnt in byte order: each shares its first prefixes with the one before it.
-    """
+    def longer(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The nodes one byte further to the left; some token must have that byte there."""
+        return np.searchsorted(self.edges, node * 256 + byte) + 1
+
+
+class Encoder:
+    """Encodes whole texts; a piece that they have in common is encoded once."""
 
     def __init__(self, ranks: bytes):
         self.vocabulary = Vocabulary(ranks)
-        self.decode = TokenBytes(self.vocabulary.ids).decode
-        self.known: dict[str, bytes] = {}  # packed 32-bit ids
-        self.held = 0
-
-    @staticmethod
-    def cut(text: str | None) -> list[str]:
-        if not text:
-            return []
-        if "\0" in text or NEIGHBOURS.search(text):
-            return PIECES.findall(text)
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-
-    def learn(self, parts: set[str]) -> None:
-        if self.held > KNOWN_BYTES:
-            self.known.clear()
-            self.held = 0
-        new = {part: [piece.encode("utf-8") for piece in PIECES.findall(part)]
-               for part in parts - self.known.keys()}
-        packed: dict[bytes, bytes] = {}
-        prefixes = Prefixes(self.vocabulary)
-        for piece in sorted({piece for pieces in new.values() for piece in pieces}):
-            whole = self.vocabulary.ids.get(piece)
-            if whole is None:
-                shared = next((i for i, (a, b) in enumerate(zip(prefixes.data, piece)) if a != b),
-                              min(len(prefixes.data), len(piece)))
-                prefixes.replace(shared, len(prefixes.data), piece[shared:])
-            packed[piece] = np.array(prefixes.tokens() if whole is None else [whole], np.int32).tobytes()
-        for part, pieces in new.items():
-            ids = self.known[part] = b"".join(map(packed.__getitem__, pieces))
-            self.held += len(part) + len(ids) + ENTRY_BYTES
+        self.tokens = TokenBytes(self.vocabulary.ids)
+        self.decode = self.tokens.decode
+        self.endings = Endings(self.tokens)
+        self.pairs = np.full(1 << PAIR_BITS, -1)  # two tokens and whether the second may follow
+
+    def may_follow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pair = first * len(self.tokens.lengths) + second
+        slot = pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)
+        known = self.pairs[slot]
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(new):
+            fits = list(map(self.vocabulary.may_follow, first[new].tolist(), second[new].tolist()))
+            known[new] = self.pairs[slot[new]] = pair[new] * 2 + fits
+        return known & 1 == 1
+
+    def last_tokens(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each byte of the pieces, which are in byte order, the token that ends there."""
+        last = np.zeros(len(data), np.int64)
+        rows, prefix = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+        for end in range(lengths.max(initial=0)):
+            reach = lengths[rows] > end
+            rows, prefix = rows[reach], prefix[reach]
+            # Neighbours that begin alike share the token.
+            edge = prefix * 256 + data[starts[rows] + end]
+            first = np.diff(edge, prepend=-1) != 0
+            prefix = np.cumsum(first) - 1
+            at = starts[rows[first]] + end
+            found = np.zeros(len(at), np.int64)
+            left, node = np.arange(len(at)), np.zeros(len(at), np.int64)
+            for back in range(end + 1):
+                node = self.endings.longer(node, data[at[left] - back])
+                token = self.endings.token[node]
+                fits = token >= 0
+                if back < end:
+                    fits[fits] = self.may_follow(last[at[left[fits]] - back - 1], token[fits])
+                found[left[fits]] = token[fits]
+                left, node = left[~fits], node[~fits]
+                if not len(left):
+                    break
+            last[starts[rows] + end] = found[prefix]
+        return last
+
+    def encode_together(self, pieces: pa.Array) -> pa.ListArray:
+        """Token ids of pieces in byte order."""
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+        last = self.last_tokens(data, starts, lengths)
+        rows, ends, steps = np.arange(len(starts)), starts + lengths, []
+        while len(rows):
+            token = last[ends[rows] - 1]
+            steps.append((rows, token))
+            ends[rows] -= self.tokens.lengths[token]
+            rows = rows[ends[rows] > starts[rows]]
+        counts = np.zeros(len(starts), np.int64)
+        for rows, _ in steps:
+            counts[rows] += 1
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), np.int32)
+        for back, (rows, token) in enumerate(steps, 1):
+            ids[ends[rows] - back] = token
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+
+    def encode_singly(self, pieces: pa.Array) -> pa.ListArray:
+        """The same for few or long pieces: each shares its first prefixes with the one before it."""
+        prefixes, found = Prefixes(self.vocabulary), []
+        for piece in pieces.to_pylist():
+            shared = next((i for i, (a, b) in enumerate(zip(prefixes.data, piece)) if a != b),
+                          min(len(prefixes.data), len(piece)))
+            prefixes.replace(shared, len(prefixes.data), piece[shared:])
+            found.append(prefixes.tokens())
+        return pa.array(found, pa.list_(pa.int32()))
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Token ids of distinct pieces."""
+        pieces = pieces.cast(pa.binary())
+        order = pc.array_sort_indices(pieces).to_numpy()
+        lengths = pc.binary_length(pieces).to_numpy()[order]
+        # Beyond this length there are too few pieces to gain from one step for all.
+        most = np.sort(lengths)[-FEW] if len(lengths) >= FEW else 0
+        many, few = order[lengths <= most], order[lengths > most]
+        found = pa.concat_arrays([self.encode_together(pieces.take(pa.array(many))),
+                                  self.encode_singly(pieces.take(pa.array(few)))])
+        return found.take(pa.array(np.argsort(np.concatenate([many, few]))))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for NULL and empty text."""
-        parts = list(map(self.cut, texts))
-        distinct = set().union(*parts)
-        if self.held > KNOWN_BYTES or not distinct <= self.known.keys():
-            self.learn(distinct)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, x)), np.int32) for x in parts]
+        pieces = [PIECES.findall(text or "") for text in texts]
+        ends = np.cumsum(list(map(len, pieces)), dtype=np.int64)
+        distinct = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
+        ids = self.encode_pieces(distinct.dictionary).take(distinct.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[ends[:-1]]) if texts else []
 
 
 @lru_cache(maxsize=2)
@@ -210,7 +286,7 @@ def _token_bytes(ranks: bytes) -> TokenBytes:
 
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of each text, special tokens read as plain text; none for NULL and empty text."""
-    return tokens.encode(text, lambda: _encoder(ranks))
+    return tokens.encode(text, lambda: _encoder(ranks), PORTION_CHARS)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
@@ -220,4 +296,4 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
 def encode_and_decode(text: Column, ranks: bytes) -> Column:
     """``ids`` of each text and the bytes ``decoded`` from them."""
-    return tokens.encode_and_decode(text, lambda: _encoder(ranks))
+    return tokens.encode_and_decode(text, lambda: _encoder(ranks), PORTION_CHARS)

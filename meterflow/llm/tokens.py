@@ -21,13 +21,13 @@ class Tokenizer(Protocol):
         """The UTF-8 bytes that ``ids`` stand for."""
 
 
-def in_portions(texts: pa.Array) -> Iterator[list[str | None]]:
-    """``texts`` in lists of about half a million characters, or of one text that is longer."""
+def in_portions(texts: pa.Array, chars: int = PORTION_CHARS) -> Iterator[list[str | None]]:
+    """``texts`` in lists of about so many characters, or of one text that is longer."""
     portion, size = [], 0
     for text in texts:
         portion.append(text.as_py())
         size += len(portion[-1] or "")
-        if size >= PORTION_CHARS:
+        if size >= chars:
             yield portion
             portion, size = [], 0
     yield portion
@@ -39,7 +39,7 @@ def _lists(found: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
 
 
-def encode(text: Column, load: Callable[[], Tokenizer]) -> Column:
+def encode(text: Column, load: Callable[[], Tokenizer], portion_chars: int = PORTION_CHARS) -> Column:
     """Token ids of each text; none for NULL and empty text.
 
     ``load`` runs in the Python workers and should keep what it builds.
@@ -49,7 +49,7 @@ def encode(text: Column, load: Callable[[], Tokenizer]) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load()
         for batch in batches:
-            yield _lists([ids for texts in in_portions(batch) for ids in tokenizer.encode(texts)])
+            yield _lists([ids for texts in in_portions(batch, portion_chars) for ids in tokenizer.encode(texts)])
 
     return token_ids(text)
 
@@ -67,7 +67,7 @@ def decode(ids: Column, load: Callable[[], Tokenizer]) -> Column:
     return token_bytes(ids)
 
 
-def encode_and_decode(text: Column, load: Callable[[], Tokenizer]) -> Column:
+def encode_and_decode(text: Column, load: Callable[[], Tokenizer], portion_chars: int = PORTION_CHARS) -> Column:
     """``ids`` of each text and the bytes ``decoded`` from them, in one Python step.
 
     Two steps in a row would keep two workers, each with its own vocabulary, for every task.
@@ -77,7 +77,7 @@ def encode_and_decode(text: Column, load: Callable[[], Tokenizer]) -> Column:
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load()
         for batch in batches:
-            found = [ids for texts in in_portions(batch) for ids in tokenizer.encode(texts)]
+            found = [ids for texts in in_portions(batch, portion_chars) for ids in tokenizer.encode(texts)]
             decoded = pa.array(map(tokenizer.decode, found), pa.binary())
             yield pa.StructArray.from_arrays([_lists(found), decoded], ["ids", "decoded"])
 
